@@ -26,7 +26,7 @@ def _sources(spark: SparkSession, folder: str):
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return M.build_sales_mart(_sources(spark, folder)).fact
+    return M.published_mart(spark, folder).fact
 
 
 def _filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +82,7 @@ def unmatched_sale_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    s = _sources(spark, folder)
-    mart = M.build_sales_mart(s)
-    return M.source_row_counts(s, mart)
+    return M.source_row_counts(_sources(spark, folder), M.published_mart(spark, folder))
 
 
 # Fact statistics.

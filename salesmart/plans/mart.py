@@ -120,3 +120,41 @@ def source_row_counts(sources: Sources, mart: SalesMart) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def input_fingerprint(spark, paths: list[str]) -> tuple:
+    """Paths, sizes and modification times of every file under ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
+_PUBLISHED: dict[tuple, SalesMart] = {}
+
+
+def published_mart(spark, folder: str, fmt: str = "parquet") -> SalesMart:
+    """The sales mart of the extracts in ``folder``, built once per session.
+
+    Reports read the published fact instead of rebuilding it. The mart is
+    rebuilt when any input file changes (path, size or modification time) or
+    when the session's SparkContext is a different one. The fact is stored
+    as a reliable checkpoint in the shared checkpoint folder.
+    """
+    from salesmart.sources.tables import SOURCE_NAMES, read_sources
+    paths = [f"{folder.rstrip('/')}/{n}.{fmt}" for n in SOURCE_NAMES]
+    key = (spark.sparkContext.applicationId, folder, fmt, input_fingerprint(spark, paths))
+    mart = _PUBLISHED.get(key)
+    if mart is None:
+        built = build_sales_mart(read_sources(spark, folder, fmt))
+        mart = SalesMart(materialize(built.fact), built.customers, built.cities, built.branches)
+        _PUBLISHED.clear()
+        _PUBLISHED[key] = mart
+    return mart
