@@ -287,3 +287,30 @@ def forecast_for_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return FC.trend_forecast_by_product(_fact(spark, folder))
+
+
+# The batch job and its sinks. Outputs go to a stable folder per input
+# folder under the session's shared checkpoint storage.
+
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.job import run_sales_mart_job
+    return run_sales_mart_job(spark, folder).fact
+
+
+def resume_sales_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.job import run_sales_mart_job
+    return run_sales_mart_job(spark, folder, resume=True).fact
+
+
+def export_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.job import MART_TABLES, default_publish_root, run_sales_mart_job
+    from salesmart.sources.exports import export_row_counts
+    run_sales_mart_job(spark, folder, resume=True)
+    return export_row_counts(spark, default_publish_root(spark, folder), list(MART_TABLES))
+
+
+def read_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    from salesmart.plans.job import default_publish_root, run_sales_mart_job
+    from salesmart.sources.exports import read_fact_export as read_back
+    run_sales_mart_job(spark, folder, resume=True)
+    return read_back(spark, default_publish_root(spark, folder))

@@ -1,0 +1,95 @@
+"""Incremental refresh of the published fact when new extract batches land.
+
+State lives under ``state_root`` as numbered versions ``v=<n>/``:
+
+- ``lines/``: the deduplicated sales lines loaded so far, after null tokens
+  and text repair (the seven source fields, line number and batch time);
+- ``fact/``: the fact published for that state;
+- ``meta/``: one row with the batch time merged, written last, so a version
+  without a committed ``meta`` is incomplete and ignored.
+
+A refresh to batch time T reads only the extract lines with
+T_prev < lote <= T, repairs them, merges them into the loaded lines by the
+seven source fields (the smallest line number wins, so a new line repeating
+a loaded sale is not added), and rebuilds the fact from the merged lines.
+The amount quartiles and product mean rates are global, so the fact is
+rewritten whole: rows already published may change band and differential.
+Refreshing again to the same T returns the published fact unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.functions.text import apply_known_fixes, prepare_text
+from salesmart.operators.clean import (SALE_FIELDS, _is_complete, _typed_sales,
+                                       clean_branches, clean_cities, clean_customers,
+                                       first_per_key)
+from salesmart.operators.joins import denormalize
+from salesmart.plans.mart import JOINED_COLUMNS, enrich_fact, materialize
+from salesmart.sources.files import child_dirs, is_complete
+from salesmart.sources.tables import SALES, SOURCE_SCHEMAS, TEXT_COLUMNS, Sources
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for d in child_dirs(spark, root):
+        if d.startswith("v=") and d[2:].isdigit() and is_complete(spark, f"{root}/{d}/meta"):
+            out.append(int(d[2:]))
+    return sorted(out)
+
+
+def latest_state(spark: SparkSession, root: str):
+    """(version, batch time) of the latest complete version, or (None, None)."""
+    versions = _versions(spark, root)
+    if not versions:
+        return None, None
+    v = versions[-1]
+    meta = spark.read.parquet(f"{root}/v={v}/meta").first()
+    return v, meta["batch_time"]
+
+
+def published_fact(spark: SparkSession, root: str) -> DataFrame:
+    v, _ = latest_state(spark, root)
+    if v is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return spark.read.parquet(f"{root}/v={v}/fact")
+
+
+def refresh_fact(spark: SparkSession, sources: Sources, state_root: str,
+                 batch_time=None) -> DataFrame:
+    """Merge the lines landed up to ``batch_time`` (default: the latest) and
+    publish the fact; returns the published fact."""
+    root = state_root.rstrip("/")
+    if batch_time is None:
+        batch_time = sources.sales.agg(F.max("lote")).first()[0]
+    version, merged_up_to = latest_state(spark, root)
+    if merged_up_to is not None and batch_time <= merged_up_to:
+        if batch_time < merged_up_to:
+            raise ValueError(f"state already holds batches up to {merged_up_to}")
+        return published_fact(spark, root)
+
+    sales = sources.sales.select(*SOURCE_SCHEMAS[SALES])
+    new = sales.where(F.col("lote") <= F.lit(batch_time))
+    if merged_up_to is not None:
+        new = new.where(F.col("lote") > F.lit(merged_up_to))
+    new = prepare_text(new, TEXT_COLUMNS[SALES])
+    if version is not None:
+        loaded = spark.read.parquet(f"{root}/v={version}/lines")
+        new = loaded.unionByName(new)
+    lines = first_per_key(new, list(SALE_FIELDS))
+
+    nxt = (version or 0) + 1
+    target = f"{root}/v={nxt}"
+    lines.write.mode("overwrite").parquet(f"{target}/lines")
+    lines = spark.read.parquet(f"{target}/lines")
+    clean = _typed_sales(lines).where(_is_complete()) \
+        .withColumn("product", apply_known_fixes(F.col("product")))
+    joined = denormalize(clean, clean_customers(sources.customers),
+                         clean_cities(sources.cities), clean_branches(sources.branches))
+    fact = enrich_fact(materialize(joined.select(*JOINED_COLUMNS)))
+    fact.write.mode("overwrite").parquet(f"{target}/fact")
+    (spark.range(1).select(F.lit(batch_time).cast("timestamp").alias("batch_time"))
+     .write.mode("overwrite").parquet(f"{target}/meta"))
+    return spark.read.parquet(f"{target}/fact")
