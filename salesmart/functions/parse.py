@@ -16,8 +16,6 @@ NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 # A day-first date: day/month/four-digit year, one or two digits for day and
 # month, white space around it.
 DAY_FIRST_PATTERN = r"^\s*\d{1,2}/\d{1,2}/\d{4}\s*$"
-
-
 # The white space that the patterns' \s allows around a value.
 _SPACE = " \t\n\x0b\f\r"
 
@@ -26,9 +24,17 @@ def _trimmed(c: Column) -> Column:
     return F.trim(c, F.lit(_SPACE))
 
 
+# Characters a decimal number may hold. A text made only of them is a number
+# exactly when the cast succeeds (the cast rejects misplaced signs, points
+# and exponents); letters such as the 'd' of '12d', 'NaN' or 'Infinity',
+# which the cast would take, never pass this test.
+_NUMBER_CHARS = "0123456789+-.eE" + _SPACE
+
+
 def parse_number(c: Column) -> Column:
-    """Double value of a decimal-number text, or null."""
-    return F.when(c.rlike(NUMBER_PATTERN), _trimmed(c).try_cast("double"))
+    """Double value of a decimal-number text, or null (see NUMBER_PATTERN)."""
+    only_number_chars = F.translate(c, _NUMBER_CHARS, "") == F.lit("")
+    return F.when(only_number_chars, _trimmed(c).try_cast("double"))
 
 
 def parse_day_first_date(c: Column) -> Column:

@@ -50,7 +50,6 @@ _NOT_CP1252 = f"[^\\x00-\\xFF{CP1252_HIGH_CHARS}]|[{_DEFINED_C1}]"
 # After mapping the 27 characters above into Latin-1, a value holds only
 # characters whose strings are already in NFC unless it has one beyond Latin-1.
 _BEYOND_LATIN1 = "[^\\x00-\\xFF]"
-_NON_ASCII = "[^\\x00-\\x7F]"
 # Decoding can change a value only if, read as Windows-1252 bytes, it has a
 # UTF-8 lead byte (0xC2-0xF4) followed by a continuation byte (0x80-0xBF).
 _MAY_DECODE = f"[\\xC2-\\xF4][\\x80-\\xBF{CP1252_HIGH_CHARS}]"
@@ -121,6 +120,12 @@ def _repair_series(values: pd.Series) -> pd.Series:
 _repair_udf = F.pandas_udf(_repair_series, StringType()).asNondeterministic()
 
 
+def _non_ascii(c: Column) -> Column:
+    # More bytes than characters means some character is not ASCII; both
+    # lengths come from the UTF-8 bytes without building a Java string.
+    return F.octet_length(c) != F.length(c)
+
+
 def repair_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Repair the given string columns (see the module docstring).
 
@@ -130,10 +135,10 @@ def repair_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     if not columns:
         return df
     # Plain ASCII never changes, so every check starts with the cheap test.
-    df = df.withColumns({c: F.when(F.col(c).rlike(_NON_ASCII) & F.col(c).rlike(_MAY_DECODE),
+    df = df.withColumns({c: F.when(_non_ascii(F.col(c)) & F.col(c).rlike(_MAY_DECODE),
                                    _decode_pass(F.col(c))).otherwise(F.col(c))
                          for c in columns})
-    flags = {f"__repair_{i}": F.col(c).rlike(_NON_ASCII)
+    flags = {f"__repair_{i}": _non_ascii(F.col(c))
              & (F.translate(F.col(c), CP1252_HIGH_CHARS, _AS_LATIN1).rlike(_BEYOND_LATIN1)
                 | F.col(c).rlike(_MAY_DECODE))
              for i, c in enumerate(columns)}

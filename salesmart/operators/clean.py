@@ -57,28 +57,35 @@ def _is_complete(c=F.col) -> Column:
     return c("customer_id").isNotNull() & c("sale_date").isNotNull() & c("amount").isNotNull()
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def prepare_sales(sales: DataFrame) -> DataFrame:
+    """The sales extract with null tokens mapped and text repaired."""
+    return prepare_text(sales.select(*SOURCE_SCHEMAS[SALES]), TEXT_COLUMNS[SALES])
+
+
+def clean_sales(sales: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
     """Typed, deduplicated, complete sale rows.
 
-    Null tokens become null and text is repaired; lines equal in the seven
-    source fields keep the first; then dates and numbers are parsed, lines
-    with no customer, date or amount are dropped, and the known text fixes
-    are applied to the product.
+    Null tokens become null and text is repaired (or ``prepared`` is that
+    result); lines equal in the seven source fields keep the first; then
+    dates and numbers are parsed, lines with no customer, date or amount are
+    dropped, and the known text fixes are applied to the product.
     """
-    prepared = prepare_text(sales.select(*SOURCE_SCHEMAS[SALES]), TEXT_COLUMNS[SALES])
+    if prepared is None:
+        prepared = prepare_sales(sales)
     kept = first_per_key(prepared, list(SALE_FIELDS))
     typed = _typed_sales(kept).where(_is_complete())
     return typed.withColumn("product", apply_known_fixes(F.col("product")))
 
 
-def rejected_sales(sales: DataFrame) -> DataFrame:
+def rejected_sales(sales: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
     """Every sales line that cleaning drops, with the first reason that applies.
 
     A line is a duplicate when an earlier line (or an earlier copy of the same
     line) has the same seven source fields; otherwise it is missing its
     customer, date or amount, in that order.
     """
-    prepared = prepare_text(sales.select(*SOURCE_SCHEMAS[SALES]), TEXT_COLUMNS[SALES])
+    if prepared is None:
+        prepared = prepare_sales(sales)
     order = Window.partitionBy(*SALE_FIELDS).orderBy("nro_linea")
     ranked = prepared.select(
         F.col("nro_linea").alias("line_no"), F.col("lote").alias("loaded_at"),

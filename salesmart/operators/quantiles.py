@@ -6,8 +6,8 @@ does not survive a fact of billions of rows. ``exact_quantiles`` instead:
 1. takes ``percentile_approx`` at p - d and p + d (d a few times the sketch's
    rank error), which brackets the exact p-quantile's rank;
 2. counts, in one pass, the rows below the bracket and the rows of each
-   distinct value inside it (a grouped aggregate, so a value repeated in many
-   rows is combined map-side);
+   distinct value inside it, and finds the smallest value above it (a
+   grouped aggregate, so a value repeated in many rows is combined map-side);
 3. numbers the distinct bracket values by running counts. The values are
    spread over ``buckets`` equal-width sub-ranges of the bracket, with a
    window per sub-range plus the small table of sub-range offsets, so no task
@@ -58,54 +58,55 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75),
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("x", lows, accuracy).alias("lo"),
         F.percentile_approx("x", highs, accuracy).alias("hi"))
-    # One row per quantile: its bracket and its two target positions.
-    targets = stats.select(
-        "n", F.posexplode(F.arrays_zip(
-            F.col("lo").alias("lo"), F.col("hi").alias("hi"),
-            F.array(*[F.lit(float(p)) for p in probs]).alias("p"))).alias("i", "b"))
+    # One row per quantile (len(probs) rows): bracket and target positions.
+    targets = stats.select("n", F.posexplode(F.arrays_zip(
+        F.col("lo").alias("lo"), F.col("hi").alias("hi"),
+        F.array(*[F.lit(float(p)) for p in probs]).alias("p"))).alias("i", "b"))
+    pos = F.col("b.p") * (F.col("n") - 1)
     targets = targets.select(
-        "i", "n", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"),
-        (F.col("b.p") * (F.col("n") - 1)).alias("pos"))
-    targets = targets.withColumns({
-        "k0": F.floor("pos"), "k1": F.ceil("pos"),
-        "frac": F.col("pos") - F.floor("pos")})
+        "i", F.col("b.lo").alias("lo"), F.col("b.hi").alias("hi"),
+        F.floor(pos).alias("k0"), F.ceil(pos).alias("k1"), (pos - F.floor(pos)).alias("frac"))
+    per_target = ["i", "lo", "hi", "k0", "k1", "frac"]
 
-    # Rows below each bracket, and the count of each distinct value inside it.
-    tagged = values.crossJoin(F.broadcast(targets.select("i", "lo", "hi")))
-    tagged = tagged.where(F.col("x") <= F.col("hi")).select(
-        "i", "lo", "hi", F.col("x") < F.col("lo"),
-        F.when(F.col("x") >= F.col("lo"), F.col("x")))
-    tagged = tagged.toDF("i", "lo", "hi", "below", "x")
-    counted = tagged.groupBy("i", "lo", "hi", "below", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    below = counted.where("below").groupBy("i").agg(F.sum("cnt").alias("below"))
-    inside = counted.where(~F.col("below")).drop("below")
+    # One grouped pass: per quantile, the rows below the bracket, the count
+    # of each distinct value inside it, and the smallest value above it
+    # (the next position after the bracket, which a small input's exact
+    # bracket can stop one short of). The target columns ride along as keys.
+    tagged = values.crossJoin(F.broadcast(targets))
+    state = (F.when(F.col("x") < F.col("lo"), F.lit(-1))
+             .when(F.col("x") <= F.col("hi"), F.lit(0)).otherwise(F.lit(1)))
+    tagged = tagged.select(*per_target, state.alias("state"),
+                           F.when(state == 0, F.col("x")).alias("key"), "x")
+    counted = tagged.groupBy(*per_target, "state", "key").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("x").alias("min_x"))
     width = F.col("hi") - F.col("lo")
-    inside = inside.withColumn(
-        "bucket",
-        F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * buckets),
-                                  F.lit(buckets - 1))).otherwise(F.lit(0)))
-    # Offsets of the sub-ranges (at most `buckets` rows per quantile).
-    per_bucket = inside.groupBy("i", "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
-    before = Window.partitionBy("i").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    bucket = F.when(width > 0, F.least(F.floor((F.col("key") - F.col("lo")) / width * buckets),
+                                       F.lit(buckets - 1))).otherwise(F.lit(0))
+    # Bucket -1 holds the rows below; `buckets` holds the first value above,
+    # counted as the one position it is known to fill.
+    counted = counted.select(
+        *per_target, "state", F.coalesce(F.col("key"), F.col("min_x")).alias("x"),
+        F.when(F.col("state") == 1, F.lit(1)).otherwise(F.col("cnt")).alias("cnt"),
+        F.when(F.col("state") == -1, F.lit(-1)).when(F.col("state") == 1, F.lit(buckets))
+        .otherwise(bucket).alias("bucket"))
+    per_bucket = counted.groupBy("i", "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
+    before = Window.partitionBy("i").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most buckets + 1 rows per quantile.
     offsets = per_bucket.withColumn(
-        "offset", F.coalesce(F.sum("bucket_cnt").over(before), F.lit(0)))
+        "offset", F.coalesce(F.sum("bucket_cnt").over(before), F.lit(0))).drop("bucket_cnt")
     within = Window.partitionBy("i", "bucket").orderBy("x").rowsBetween(
         Window.unboundedPreceding, 0)
-    ranked = (inside.join(F.broadcast(offsets.select("i", "bucket", "offset")),
-                          ["i", "bucket"])
+    ranked = (counted.where(F.col("state") >= 0)
+              .join(F.broadcast(offsets), ["i", "bucket"])
               .withColumn("end", F.col("offset") + F.sum("cnt").over(within)))
-    ranked = ranked.join(F.broadcast(below), "i", "left").withColumn(
-        "end", F.col("end") + F.coalesce(F.col("below"), F.lit(0)))
     # A value covers 0-based positions [end - cnt, end - 1].
-    picked = (ranked.join(F.broadcast(targets.select("i", "k0", "k1", "frac")), "i")
-              .where(((F.col("end") - F.col("cnt") <= F.col("k0")) & (F.col("k0") < F.col("end")))
-                     | ((F.col("end") - F.col("cnt") <= F.col("k1")) & (F.col("k1") < F.col("end"))))
-              .groupBy("i").agg(
-                  F.min_by("x", "end").alias("v0"), F.max_by("x", "end").alias("v1"),
-                  F.first("frac").alias("frac")))
-    value = (F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
-    per_quantile = picked.select("i", value.alias("q"))
+    start = F.col("end") - F.col("cnt")
+    covers_k0 = (start <= F.col("k0")) & (F.col("k0") < F.col("end"))
+    covers_k1 = (start <= F.col("k1")) & (F.col("k1") < F.col("end"))
+    picked = (ranked.where(covers_k0 | covers_k1).groupBy("i").agg(
+        F.min_by("x", "end").alias("v0"), F.max_by("x", "end").alias("v1"),
+        F.first("frac").alias("frac")))
+    value = F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")
     # A global aggregate always gives one row, with nulls when there is no data.
-    return per_quantile.agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name)
-                              for i, name in enumerate(names)])
+    return picked.agg(*[F.max(F.when(F.col("i") == i, value)).alias(name)
+                        for i, name in enumerate(names)])

@@ -376,3 +376,11 @@ def _repair_report_sql() -> str:
 
 
 REPAIR_TEXT_COLUMNS_SQL = _repair_report_sql()
+
+FACT_SQL = _sql("SELECT * FROM fact")
+FACT_WITH_MONTH_NAMES_SQL = _sql(f"SELECT *, {_months()}[month] AS month_name FROM fact")
+EXPORT_MART_CSV_SQL = _sql(
+    "SELECT 'hechos_ventas' AS table_name, (SELECT count(*) FROM fact) AS rows UNION ALL "
+    "SELECT 'dim_clientes', (SELECT count(*) FROM clean_customers) UNION ALL "
+    "SELECT 'dim_ciudades', (SELECT count(*) FROM clean_cities) UNION ALL "
+    "SELECT 'dim_sucursales', (SELECT count(*) FROM clean_branches)")

@@ -1,10 +1,12 @@
 """The sales-mart build: clean, join and enrich the four extracts.
 
-The joined (not yet enriched) sales are materialized once with a reliable
-checkpoint in the cluster's shared checkpoint folder: the enrichment needs
-two global statistics (amount quartiles, product mean rates) and the rows
-themselves, so without it the deduplication and joins would run three times,
-and the checkpoint also cuts the lineage that a lost executor would replay.
+The repaired extract and the joined (not yet enriched) sales are each
+written once as Parquet tables in the cluster's shared checkpoint folder:
+the repaired extract feeds both the clean sales and the quarantine, and the
+enrichment needs two global statistics (amount quartiles, product mean
+rates) besides the rows, so without them the text repair, deduplication and
+joins would run several times. The written tables also cut the lineage that
+a lost executor would otherwise replay.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.labels import month_name
 from salesmart.operators.clean import (clean_branches, clean_cities,
-                                       clean_customers, clean_sales)
+                                       clean_customers, clean_sales, prepare_sales)
 from salesmart.operators.enrich import (amount_quartiles, band_amount,
                                         calendar_parts, classify_product,
                                         product_rate_means, rate_differential)
 from salesmart.operators.joins import denormalize
-from salesmart.session import checkpoint_root
+from salesmart.session import scratch_path
 from salesmart.sources.tables import Sources
 
 SALE_COLUMNS = ("line_no", "loaded_at", "customer_id", "sale_date", "product",
@@ -43,6 +45,7 @@ class SalesMart:
     customers: DataFrame
     cities: DataFrame
     branches: DataFrame
+    prepared_sales: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their published names."""
@@ -50,10 +53,17 @@ class SalesMart:
                 "dim_ciudades": self.cities, "dim_sucursales": self.branches}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared
+    checkpoint storage and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but runs the plan once
+    (a checkpoint computes it again to write it) and the table read back keeps
+    column pruning and filter push-down.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def enrich_fact(joined: DataFrame) -> DataFrame:
@@ -69,12 +79,16 @@ def build_sales_mart(sources: Sources, checkpoint: bool = True) -> SalesMart:
     customers = clean_customers(sources.customers)
     cities = clean_cities(sources.cities)
     branches = clean_branches(sources.branches)
-    joined = denormalize(clean_sales(sources.sales), customers, cities, branches)
+    prepared = prepare_sales(sources.sales)
+    if checkpoint:
+        # The repaired extract feeds both the clean sales and the quarantine.
+        prepared = materialize(prepared, "repaired-sales")
+    joined = denormalize(clean_sales(sources.sales, prepared), customers, cities, branches)
     joined = joined.select(*JOINED_COLUMNS)
     if checkpoint:
-        joined = materialize(joined)
+        joined = materialize(joined, "joined-sales")
     return SalesMart(enrich_fact(joined), customers.select(*CUSTOMER_COLUMNS),
-                     cities.select(*CITY_COLUMNS), branches.select(*BRANCH_COLUMNS))
+                     cities.select(*CITY_COLUMNS), branches.select(*BRANCH_COLUMNS), prepared)
 
 
 def with_month_names(fact: DataFrame) -> DataFrame:
@@ -108,8 +122,7 @@ def source_row_counts(sources: Sources, mart: SalesMart) -> DataFrame:
         k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
         return r.crossJoin(k).select(F.lit(name).alias("table_name"), "rows_read", "rows_kept")
 
-    from salesmart.operators.clean import clean_sales as _clean_sales
-    parts = [counts("ventas", sources.sales, _clean_sales(sources.sales)),
+    parts = [counts("ventas", sources.sales, clean_sales(sources.sales, mart.prepared_sales)),
              counts("clientes", sources.customers, mart.customers),
              counts("ciudades", sources.cities, mart.cities),
              counts("sucursales", sources.branches, mart.branches)]
@@ -154,7 +167,8 @@ def published_mart(spark, folder: str, fmt: str = "parquet") -> SalesMart:
     mart = _PUBLISHED.get(key)
     if mart is None:
         built = build_sales_mart(read_sources(spark, folder, fmt))
-        mart = SalesMart(materialize(built.fact), built.customers, built.cities, built.branches)
+        mart = SalesMart(materialize(built.fact, "fact"), built.customers, built.cities,
+                         built.branches, built.prepared_sales)
         _PUBLISHED.clear()
         _PUBLISHED[key] = mart
     return mart
