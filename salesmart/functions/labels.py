@@ -17,7 +17,8 @@ MONTH_NAMES = ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio",
 
 def month_name(month: Column) -> Column:
     """Spanish name of a month number; null outside 1-12."""
-    return F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month)
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    return F.when(month.between(1, 12), F.element_at(names, month.cast("int")))
 
 
 def fixed(value: Column, decimals: int) -> Column:

@@ -68,24 +68,28 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75),
         F.floor(pos).alias("k0"), F.ceil(pos).alias("k1"), (pos - F.floor(pos)).alias("frac"))
     per_target = ["i", "lo", "hi", "k0", "k1", "frac"]
 
-    # One grouped pass: per quantile, the rows below the bracket, the count
-    # of each distinct value inside it, and the smallest value above it
-    # (the next position after the bracket, which a small input's exact
-    # bracket can stop one short of). The target columns ride along as keys.
+    # One grouped pass: per quantile, the rows below the bracket with their
+    # largest value, the count of each distinct value inside it, and the
+    # smallest value above it. The bracket of a small input (where the sketch
+    # is exact) can stop one position short of an interpolation neighbour,
+    # since the sketch ranks at p * n and the interpolation at p * (n - 1);
+    # those two outside values are the positions just before and after it.
+    # The target columns ride along as group keys.
     tagged = values.crossJoin(F.broadcast(targets))
     state = (F.when(F.col("x") < F.col("lo"), F.lit(-1))
              .when(F.col("x") <= F.col("hi"), F.lit(0)).otherwise(F.lit(1)))
     tagged = tagged.select(*per_target, state.alias("state"),
                            F.when(state == 0, F.col("x")).alias("key"), "x")
     counted = tagged.groupBy(*per_target, "state", "key").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("x").alias("min_x"))
+        F.count(F.lit(1)).alias("cnt"), F.min("x").alias("min_x"), F.max("x").alias("max_x"))
     width = F.col("hi") - F.col("lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("key") - F.col("lo")) / width * buckets),
                                        F.lit(buckets - 1))).otherwise(F.lit(0))
-    # Bucket -1 holds the rows below; `buckets` holds the first value above,
-    # counted as the one position it is known to fill.
+    # Bucket -1 holds the rows below and `buckets` the first value above.
     counted = counted.select(
-        *per_target, "state", F.coalesce(F.col("key"), F.col("min_x")).alias("x"),
+        *per_target, "state",
+        F.when(F.col("state") == -1, F.col("max_x")).when(F.col("state") == 1, F.col("min_x"))
+        .otherwise(F.col("key")).alias("x"),
         F.when(F.col("state") == 1, F.lit(1)).otherwise(F.col("cnt")).alias("cnt"),
         F.when(F.col("state") == -1, F.lit(-1)).when(F.col("state") == 1, F.lit(buckets))
         .otherwise(bucket).alias("bucket"))
@@ -96,11 +100,12 @@ def exact_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75),
         "offset", F.coalesce(F.sum("bucket_cnt").over(before), F.lit(0))).drop("bucket_cnt")
     within = Window.partitionBy("i", "bucket").orderBy("x").rowsBetween(
         Window.unboundedPreceding, 0)
-    ranked = (counted.where(F.col("state") >= 0)
-              .join(F.broadcast(offsets), ["i", "bucket"])
+    ranked = (counted.join(F.broadcast(offsets), ["i", "bucket"])
               .withColumn("end", F.col("offset") + F.sum("cnt").over(within)))
-    # A value covers 0-based positions [end - cnt, end - 1].
-    start = F.col("end") - F.col("cnt")
+    # A value inside covers 0-based positions [end - cnt, end - 1]; the value
+    # below or above the bracket is known to fill only the position next to it.
+    width_covered = F.when(F.col("state") == 0, F.col("cnt")).otherwise(F.lit(1))
+    start = F.col("end") - width_covered
     covers_k0 = (start <= F.col("k0")) & (F.col("k0") < F.col("end"))
     covers_k1 = (start <= F.col("k1")) & (F.col("k1") < F.col("end"))
     picked = (ranked.where(covers_k0 | covers_k1).groupBy("i").agg(

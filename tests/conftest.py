@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -15,6 +16,9 @@ def data_dir(sf: str) -> str:
 def spark():
     session = get_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-test-"))
     yield session
 
 

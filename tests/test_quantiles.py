@@ -14,13 +14,17 @@ def brute(values, p):
     return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("n,distinct,seed", [(1, 1, 0), (2, 2, 1), (7, 7, 2), (1000, 10, 3),
+@pytest.mark.parametrize("n,distinct,seed", [(1, 1, 0), (2, 2, 1), (7, 7, 2), (5, 5, 6),
+                                             (9, 9, 7), (13, 13, 8), (1000, 10, 3),
                                              (20000, 20000, 4), (30000, 3, 5)])
 def test_exact_quantiles_match_brute_force(spark, n, distinct, seed):
     rng = random.Random(seed)
     pool = [rng.uniform(-1e6, 1e7) for _ in range(distinct)]
-    # One value repeated in a third of the rows, as a hot key would be.
-    values = [pool[0] if i % 3 == 0 else rng.choice(pool) for i in range(n)]
+    if distinct == n:
+        values = pool
+    else:
+        # One value repeated in a third of the rows, as a hot key would be.
+        values = [pool[0] if i % 3 == 0 else rng.choice(pool) for i in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "amount double")
     row = exact_quantiles(df.repartition(7), "amount", (0.25, 0.5, 0.75),
                           ("a", "b", "c")).first()
