@@ -93,12 +93,57 @@ def read_source(spark: SparkSession, folder: str, name: str,
                 fmt: str = "parquet") -> DataFrame:
     """Read one extract from ``folder`` (``<folder>/<name>.<fmt>``)."""
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
-    return conform_source(reader.load(path), name)
+        return read_source_csv(spark, path, name)
+    return conform_source(spark.read.format(fmt).load(path), name)
 
 
 def read_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> Sources:
     """Read the four extracts from one folder."""
     return Sources(*(read_source(spark, folder, n, fmt) for n in SOURCE_NAMES))
+
+
+def with_file_line_numbers(df: DataFrame, column: str = "nro_linea") -> DataFrame:
+    """Number the rows of a headed text file read by Spark in file order.
+
+    Spark reads a file in splits; within a split, rows keep their order, and
+    ``monotonically_increasing_id`` grows with it. A small table with one row
+    per (file, split) holds each split's row count and first id; running sums
+    over it, ordered by file path and split start, give each split's first
+    line number. That table has one row per split (bounded by the input size
+    over the split size), so it is broadcast back. Lines are numbered from 1
+    across the files in path order; the header lines are not counted.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
+                       F.col("_metadata.file_block_start").alias("__block"),
+                       F.monotonically_increasing_id().alias("__id"))
+    splits = tagged.groupBy("__file", "__block").agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"))
+    from pyspark.sql import Window
+    before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    numbered = tagged.join(F.broadcast(splits.drop("__rows")), ["__file", "__block"])
+    line = F.col("__offset") + (F.col("__id") - F.col("__first_id")) + 1
+    return numbered.withColumn(column, line).drop("__file", "__block", "__id", "__first_id",
+                                                  "__offset")
+
+
+def read_source_csv(spark: SparkSession, path: str, name: str,
+                    encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read a headed, comma-separated extract (Latin-1 by default).
+
+    Every field is read as text and cast to its declared type with
+    ``try_cast`` (a bad id becomes null instead of failing the read). Header
+    names are stripped and lower-cased. When the file has no line-number
+    column, lines are numbered in file order.
+    """
+    raw = (spark.read.option("header", True).option("encoding", encoding)
+           .option("inferSchema", False).option("escape", '"').csv(path))
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    if "nro_linea" not in raw.columns:
+        raw = with_file_line_numbers(raw)
+    schema = SOURCE_SCHEMAS[name]
+    declared = [(F.col(c).try_cast(t) if c in raw.columns else F.lit(None).cast(t)).alias(c)
+                for c, t in schema.items()]
+    extra = [F.col(c) for c in raw.columns if c not in schema]
+    return raw.select(*declared, *extra)
