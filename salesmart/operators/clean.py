@@ -62,7 +62,7 @@ def prepare_sales(sales: DataFrame) -> DataFrame:
     return prepare_text(sales.select(*SOURCE_SCHEMAS[SALES]), TEXT_COLUMNS[SALES])
 
 
-def clean_sales(sales: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
+def clean_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> DataFrame:
     """Typed, deduplicated, complete sale rows.
 
     Null tokens become null and text is repaired (or ``prepared`` is that
@@ -77,7 +77,7 @@ def clean_sales(sales: DataFrame, prepared: DataFrame | None = None) -> DataFram
     return typed.withColumn("product", apply_known_fixes(F.col("product")))
 
 
-def rejected_sales(sales: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
+def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> DataFrame:
     """Every sales line that cleaning drops, with the first reason that applies.
 
     A line is a duplicate when an earlier line (or an earlier copy of the same

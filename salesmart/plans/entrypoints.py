@@ -39,8 +39,13 @@ def _complete_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 # Cleaning and joining.
 
+def _repaired_sales(spark: SparkSession, folder: str) -> DataFrame:
+    # The repaired extract the session's published mart was built from.
+    return M.published_mart(spark, folder).prepared_sales
+
+
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_sales(_sources(spark, folder).sales)
+    return C.clean_sales(None, _repaired_sales(spark, folder))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +62,8 @@ def clean_branches(spark: SparkSession, folder: str) -> DataFrame:
 
 def denormalize_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder)
-    return J.denormalize(C.clean_sales(s.sales), C.clean_customers(s.customers),
+    return J.denormalize(C.clean_sales(None, _repaired_sales(spark, folder)),
+                         C.clean_customers(s.customers),
                          C.clean_cities(s.cities), C.clean_branches(s.branches)
                          ).select(*M.JOINED_COLUMNS)
 
@@ -67,7 +73,7 @@ def repair_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return C.rejected_sales(_sources(spark, folder).sales)
+    return C.rejected_sales(None, _repaired_sales(spark, folder))
 
 
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +83,8 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_sale_keys(spark: SparkSession, folder: str) -> DataFrame:
     s = _sources(spark, folder)
-    return J.unmatched_sale_keys(C.clean_sales(s.sales), C.clean_customers(s.customers),
+    return J.unmatched_sale_keys(C.clean_sales(None, _repaired_sales(spark, folder)),
+                                 C.clean_customers(s.customers),
                                  C.clean_cities(s.cities), C.clean_branches(s.branches))
 
 
