@@ -53,7 +53,8 @@ class SalesMart:
                 "dim_ciudades": self.cities, "dim_sucursales": self.branches}
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "stage",
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder of the shared
     checkpoint storage and read it back.
 
@@ -62,8 +63,8 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     column pruning and filter push-down.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def enrich_fact(joined: DataFrame) -> DataFrame:
@@ -167,7 +168,9 @@ def published_mart(spark, folder: str, fmt: str = "parquet") -> SalesMart:
     mart = _PUBLISHED.get(key)
     if mart is None:
         built = build_sales_mart(read_sources(spark, folder, fmt))
-        mart = SalesMart(materialize(built.fact, "fact"), built.customers, built.cities,
+        # Partitioned by year, so a report on some years reads only those.
+        fact = materialize(built.fact, "fact", partition_by=("year",))
+        mart = SalesMart(fact, built.customers, built.cities,
                          built.branches, built.prepared_sales)
         _PUBLISHED.clear()
         _PUBLISHED[key] = mart
