@@ -83,21 +83,34 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
     A line is a duplicate when an earlier line (or an earlier copy of the same
     line) has the same seven source fields; otherwise it is missing its
     customer, date or amount, in that order.
+
+    Exact copies of a line are first counted in a grouped aggregate (combined
+    map-side, so a batch delivered many times never lands whole in one task);
+    the window that finds each sale's first line then sees one row per
+    distinct line, and the copies are expanded back at the end.
     """
     if prepared is None:
         prepared = prepare_sales(sales)
-    order = Window.partitionBy(*SALE_FIELDS).orderBy("nro_linea")
-    ranked = prepared.select(
-        F.col("nro_linea").alias("line_no"), F.col("lote").alias("loaded_at"),
-        F.row_number().over(order).alias("__copy"), F.col("id_cliente"),
+    copies = prepared.groupBy(*SALE_FIELDS, "nro_linea", "lote").agg(
+        F.count(F.lit(1)).alias("__copies"))
+    order = Window.partitionBy(*SALE_FIELDS).orderBy("nro_linea", "lote")
+    lines = copies.select(
+        F.col("nro_linea").alias("line_no"), F.col("lote").alias("loaded_at"), "__copies",
+        (F.row_number().over(order) == 1).alias("__first"), F.col("id_cliente"),
         parse_day_first_date(F.col("fecha")).alias("__date"),
         parse_number(F.col("monto")).alias("__amount"))
-    reason = (F.when(F.col("__copy") > 1, F.lit(REASON_DUPLICATE))
-              .when(F.col("id_cliente").isNull(), F.lit(REASON_MISSING_CUSTOMER))
-              .when(F.col("__date").isNull(), F.lit(REASON_MISSING_DATE))
-              .when(F.col("__amount").isNull(), F.lit(REASON_MISSING_AMOUNT)))
-    return (ranked.select("line_no", "loaded_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    missing = (F.when(F.col("id_cliente").isNull(), F.lit(REASON_MISSING_CUSTOMER))
+               .when(F.col("__date").isNull(), F.lit(REASON_MISSING_DATE))
+               .when(F.col("__amount").isNull(), F.lit(REASON_MISSING_AMOUNT)))
+    # The first line of a sale: its later copies are duplicates, and the line
+    # itself is rejected when incomplete. Any other line: every copy is a
+    # duplicate.
+    reasons = F.when(
+        F.col("__first"),
+        F.concat(F.when(missing.isNotNull(), F.array(missing)).otherwise(F.array()),
+                 F.array_repeat(F.lit(REASON_DUPLICATE), (F.col("__copies") - 1).cast("int"))),
+    ).otherwise(F.array_repeat(F.lit(REASON_DUPLICATE), F.col("__copies").cast("int")))
+    return lines.select("line_no", "loaded_at", F.explode(reasons).alias("reason"))
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
