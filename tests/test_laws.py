@@ -137,3 +137,13 @@ def test_odd_tables_match_reference_sql(spark, duck, folder, name):
     actual = getattr(EP, name)(spark, folder).collect()
     expected = duck(ODD).sql(getattr(S, name.upper() + "_SQL")).fetchall()
     assert_same_rows(actual, expected)
+
+
+def test_totals_do_not_depend_on_partitioning(spark):
+    from salesmart.operators import reports as R
+    fact = EP._fact(spark, data_dir("sf0.001"))
+    one = R.kpi_summary(fact.repartition(1)).first()
+    eight = R.kpi_summary(fact.repartition(8, "customer_id")).first()
+    assert (one.profit, one.amount, one.strategic_sales) == (
+        eight.profit, eight.amount, eight.strategic_sales)
+    assert one.rate_pct == pytest.approx(eight.rate_pct, rel=1e-12)
