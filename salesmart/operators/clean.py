@@ -39,7 +39,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: str = "nro_linea") -> D
     return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
-def _typed_sales(prepared: DataFrame) -> DataFrame:
+def typed_sales(prepared: DataFrame) -> DataFrame:
     return prepared.select(
         F.col("nro_linea").alias("line_no"),
         F.col("lote").alias("loaded_at"),
@@ -53,7 +53,7 @@ def _typed_sales(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _is_complete(c=F.col) -> Column:
+def is_complete_sale(c=F.col) -> Column:
     return c("customer_id").isNotNull() & c("sale_date").isNotNull() & c("amount").isNotNull()
 
 
@@ -73,7 +73,7 @@ def clean_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> D
     if prepared is None:
         prepared = prepare_sales(sales)
     kept = first_per_key(prepared, list(SALE_FIELDS))
-    typed = _typed_sales(kept).where(_is_complete())
+    typed = typed_sales(kept).where(is_complete_sale())
     return typed.withColumn("product", apply_known_fixes(F.col("product")))
 
 

@@ -9,7 +9,6 @@ Report entry points run on the filtered fact with the default filters
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.operators import clean as C
 from salesmart.operators import enrich as E

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import apply_known_fixes, prepare_text
-from salesmart.operators.clean import (SALE_FIELDS, _is_complete, _typed_sales,
+from salesmart.operators.clean import (SALE_FIELDS, is_complete_sale, typed_sales,
                                        clean_branches, clean_cities, clean_customers,
                                        first_per_key)
 from salesmart.operators.joins import denormalize
@@ -84,7 +84,7 @@ def refresh_fact(spark: SparkSession, sources: Sources, state_root: str,
     target = f"{root}/v={nxt}"
     lines.write.mode("overwrite").parquet(f"{target}/lines")
     lines = spark.read.parquet(f"{target}/lines")
-    clean = _typed_sales(lines).where(_is_complete()) \
+    clean = typed_sales(lines).where(is_complete_sale()) \
         .withColumn("product", apply_known_fixes(F.col("product")))
     joined = denormalize(clean, clean_customers(sources.customers),
                          clean_cities(sources.cities), clean_branches(sources.branches))
