@@ -48,23 +48,21 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_customers(_sources(spark, folder).customers)
+    return M.published_mart(spark, folder).customers
 
 
 def clean_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_cities(_sources(spark, folder).cities)
+    return M.published_mart(spark, folder).cities
 
 
 def clean_branches(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_branches(_sources(spark, folder).branches)
+    return M.published_mart(spark, folder).branches
 
 
 def denormalize_sales(spark: SparkSession, folder: str) -> DataFrame:
-    s = _sources(spark, folder)
-    return J.denormalize(C.clean_sales(None, _repaired_sales(spark, folder)),
-                         C.clean_customers(s.customers),
-                         C.clean_cities(s.cities), C.clean_branches(s.branches)
-                         ).select(*M.JOINED_COLUMNS)
+    mart = M.published_mart(spark, folder)
+    return J.denormalize(C.clean_sales(None, mart.prepared_sales), mart.customers,
+                         mart.cities, mart.branches).select(*M.JOINED_COLUMNS)
 
 
 def repair_text_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,10 +79,9 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_sale_keys(spark: SparkSession, folder: str) -> DataFrame:
-    s = _sources(spark, folder)
-    return J.unmatched_sale_keys(C.clean_sales(None, _repaired_sales(spark, folder)),
-                                 C.clean_customers(s.customers),
-                                 C.clean_cities(s.cities), C.clean_branches(s.branches))
+    mart = M.published_mart(spark, folder)
+    return J.unmatched_sale_keys(C.clean_sales(None, mart.prepared_sales), mart.customers,
+                                 mart.cities, mart.branches)
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:

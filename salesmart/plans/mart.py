@@ -170,8 +170,9 @@ def published_mart(spark, folder: str, fmt: str = "parquet") -> SalesMart:
         built = build_sales_mart(read_sources(spark, folder, fmt))
         # Partitioned by year, so a report on some years reads only those.
         fact = materialize(built.fact, "fact", partition_by=("year",))
-        mart = SalesMart(fact, built.customers, built.cities,
-                         built.branches, built.prepared_sales)
+        mart = SalesMart(fact, materialize(built.customers, "customers"),
+                         materialize(built.cities, "cities"),
+                         materialize(built.branches, "branches"), built.prepared_sales)
         _PUBLISHED.clear()
         _PUBLISHED[key] = mart
     return mart
