@@ -24,7 +24,7 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(), f"{name}-0")
     state, turn = None, 0
-    while True:
+    while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         large = (_toward_smallest(both).where("b > a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())

@@ -9,9 +9,9 @@ confirmed on their full shingle sets.
 
 Groups are joined without listing all their pairs. Every set is first compared
 with one leader it shares a key with, and linked sets are merged into
-components. Rounds with other leaders follow while they still merge something.
-The pairs that then remain, of different components under one key, are all
-compared.
+components. Rounds with other leaders follow until few pairs are left whose sets
+share a key but not a component, or until a round merges nothing. Those pairs
+are then all compared.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from salesmart.llm.scratch import Scratch
 CHUNKS = 10
 CHUNK_SLOTS = 4
 CHUNK_ERRORS = 1
+#: Open pairs for each index entry up to which all are compared at once.
+OPEN_PAIRS = 1
 
 
 def slot_minima(sets: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
@@ -150,38 +152,47 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         return (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
                 .mapInArrow(_confirmer(percent, slots, distance), f"a {id_type}, b {id_type}"))
 
-    # Rows that share an id are one document: its classes are linked through their smallest ids.
+    def merge(component: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """Join the components that ``links`` (a, b) connect."""
+        ends = (links.join(component.toDF("a", "from"), "a").join(component.toDF("b", "to"), "b")
+                .select(F.col("from").alias("a"), F.col("to").alias("b")))
+        joined = components(ends, scratch, f"stars-{name}").toDF("component", "whole")
+        return scratch.save(component.join(joined, "component", "left")
+                            .select("node", F.coalesce("whole", "component").alias("component")), f"components-{name}")
+
+    # Rows that share an id are one document: its classes are linked through it.
     ids = filled.join(classes, same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    links = scratch.save(
-        ids.join(ids.groupBy("a").agg(F.countDistinct("b").alias("n")).where("n > 1"), "a", "left_semi"), "links-0")
-    component = nodes.select("node", F.col("node").alias("component"))
-    turn, merged, reached = 0, True, None
-    while True:
+    several = ids.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high")
+    component = merge(classes.select("node", F.col("node").alias("component")).distinct(),
+                      ids.join(several, "a").select("low", "b").toDF("a", "b"), "ids")
+    turn, merged, last = 0, True, False
+    while not last:
         placed = scratch.save(members.join(component, "node"), f"placed-{turn}")
-        mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
-                                           .alias("leader")).where("low < high"))
-        if merged:  # one leader for each set
-            pairs = (placed.join(mixed, "key").where("component <> leader.component")
-                     .groupBy(F.col("node").alias("a")).agg(F.min("leader").getField("node").alias("b")))
-        else:  # all pairs that could still join two components
-            rest = placed.join(mixed.select("key"), "key", "left_semi")
+        groups = placed.groupBy("key", "component").agg(
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader"))
+        mixed = scratch.save(
+            groups.groupBy("key").agg(
+                F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
+                F.min(F.struct("leader", "component")).alias("first"))
+            .where("parts > 1").select("key", F.expr("(n * n - within) / 2").alias("open"), F.col("first.leader.node")
+                                       .alias("leader"), F.col("first.component").alias("its")), f"mixed-{turn}")
+        unsure = mixed.agg(F.sum("open")).first()[0] or 0
+        last = not merged or unsure <= OPEN_PAIRS * members.count()
+        rest = placed.join(mixed, "key")
+        if last:  # every pair that could still join two components
             pairs = (rest.select("key", F.col("node").alias("a"), F.col("component").alias("one"))
                      .join(rest.select("key", F.col("node").alias("b"), F.col("component").alias("other")), "key")
                      .where("one < other").select("a", "b").distinct())
+        else:  # one leader for each set
+            pairs = (rest.where("component <> its").groupBy(F.col("node").alias("a"))
+                     .agg(F.min(F.struct(F.xxhash64("leader", F.lit(turn)), "leader")).getField("leader").alias("b")))
         found = scratch.save(confirmed(pairs), f"found-{turn}")
-        last, merged = not merged, not found.isEmpty()
-        turn += 1
+        merged = not found.isEmpty()
         if merged:
-            links = links.union(found)
-            reached = scratch.save(components(links, scratch, f"stars-{turn}"), f"components-{turn}")
-            component = (nodes.join(reached, "node", "left")
-                         .select("node", F.coalesce("component", "node").alias("component")))
-        if last:
-            break
-    everyone = components(links, scratch, "final") if reached is None else reached
+            component = merge(component, found, str(turn))
+        turn += 1
     # A component's name is the smallest id of all its documents, which its smallest class holds.
-    placed = classes.join(everyone, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    placed = classes.join(component, "node").select(*same, F.col("component").alias("component_id"))
     return (sketches.join(placed, same, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
