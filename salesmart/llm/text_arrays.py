@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 #: Bytes of text that one array operation covers; bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -61,8 +61,8 @@ class RollingHash:
     def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
         n = len(data)
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes[data] * powers(_BASE, n), out=self.sums[1:])
-        self.back = powers(_INVERSE, n + 1)
+        np.cumsum(codes[data] * powers(BASE, n), out=self.sums[1:])
+        self.back = powers(INVERSE, n + 1)
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts]
@@ -133,7 +133,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndar
     combined = np.zeros(len(hashes), np.uint64)
     for k in range(words):
         there = np.flatnonzero(place < counts[row] - k)
-        combined[there] = combined[there] * np.uint64(_BASE) + hashes[there + k]
+        combined[there] = combined[there] * np.uint64(BASE) + hashes[there + k]
     keep = place <= np.maximum(counts[row] - words, 0)
     row, combined = row[keep], mix(combined[keep])
     order = np.lexsort((combined, row))
