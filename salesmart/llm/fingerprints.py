@@ -55,9 +55,13 @@ def fingerprint(text: Column, words: list[int]) -> Column:
         own = F.filter(terms, lambda t: t.bitwiseAND(parts - 1) == k)
         return F.when(F.size(own) > 0, F.lpad(F.lower(F.hex(F.xxhash64(own).bitwiseAND(0xFFFFFFFF))), 8, "0")).otherwise(EMPTY)
 
-    # The transform over one element binds the terms once for all subsets.
-    return F.flatten(F.transform(F.array(mixed), lambda terms: F.array(
-        *(subset(terms, parts, k) for parts in PARTS for k in range(min(parts, SUBSETS))))))
+    def subsets(terms: Column, parts: int) -> Column:
+        # The transform over one element binds the terms of all these subsets once.
+        some = F.filter(terms, lambda t: t.bitwiseAND(parts - 1) < SUBSETS)
+        return F.flatten(F.transform(F.array(some), lambda own: F.array(
+            *(subset(own, parts, k) for k in range(min(parts, SUBSETS))))))
+
+    return F.flatten(F.transform(F.array(mixed), lambda terms: F.concat(*(subsets(terms, parts) for parts in PARTS))))
 
 
 def likeness(one: Column, other: Column) -> Column:
