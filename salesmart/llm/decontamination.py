@@ -103,7 +103,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08) -> DataFrame:
     """Every benchmark item (item_id, text) found in every document (doc_id, text).
 
     Returns doc_id, item_id, distance (fewest edits) and match_end (where that
