@@ -65,14 +65,17 @@ def fingerprint(text: Column, words: list[int]) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """0 to 1: the share of equal subsets among those with terms, for the size of subset where it is highest."""
+    """0 to 1: the share of equal subsets among those with terms, for the size of subset where it is highest.
+
+    Fewer than four subsets with terms count as four: a single common term is weak evidence.
+    """
     shares, start = [], 1
     for parts in PARTS:
         n = min(parts, SUBSETS)
         pairs = F.filter(F.arrays_zip(F.slice(one, start, n).alias("a"), F.slice(other, start, n).alias("b")),
                          lambda p: (p["a"] != EMPTY) | (p["b"] != EMPTY))
         equal = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
-        shares.append(F.coalesce(F.try_divide(equal, F.size(pairs)), F.lit(0.0)))
+        shares.append(F.coalesce(equal / F.greatest(F.size(pairs), F.lit(4)), F.lit(0.0)))
         start += n
     return F.when(one == other, 1.0).otherwise(F.greatest(*shares))
 

@@ -9,9 +9,8 @@ confirmed on their full shingle sets.
 
 Groups are joined without listing all their pairs. Every set is first compared
 with one leader it shares a key with, and linked sets are merged into
-components. Rounds with other leaders follow until few pairs are left whose sets
-share a key but not a component, or until a round merges nothing. Those pairs
-are then all compared.
+components. Rounds with other leaders follow while each at least halves the pairs
+that share a key but not a component. Those still left are then all compared.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ from salesmart.llm.scratch import Scratch
 CHUNKS = 10
 CHUNK_SLOTS = 4
 CHUNK_ERRORS = 1
-#: Open pairs for each index entry up to which all are compared at once.
-OPEN_PAIRS = 1
+#: Open pairs that are compared at once without another round of leaders.
+OPEN_PAIRS = 100_000
 
 
 def slot_minima(sets: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
@@ -163,21 +162,24 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     # Rows that share an id are one document: its classes are linked through it.
     ids = filled.join(classes, same).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     several = ids.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high")
-    component = merge(classes.select("node", F.col("node").alias("component")).distinct(),
-                      ids.join(several, "a").select("low", "b").toDF("a", "b"), "ids")
-    turn, merged, last = 0, True, False
+    component = classes.select("node", F.col("node").alias("component")).distinct()
+    split = scratch.save(ids.join(several, "a").select("low", "b").toDF("a", "b"), "split-ids")
+    if not split.isEmpty():
+        component = merge(component, split, "ids")
+    turn, before, last = 0, None, False
     while not last:
         placed = scratch.save(members.join(component, "node"), f"placed-{turn}")
         groups = placed.groupBy("key", "component").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader"))
         mixed = scratch.save(
             groups.groupBy("key").agg(
-                F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
+                F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
                 F.min(F.struct("leader", "component")).alias("first"))
-            .where("parts > 1").select("key", F.expr("(n * n - within) / 2").alias("open"), F.col("first.leader.node")
+            .where("parts > 1").select("key", F.expr("(size * size - within) / 2").alias("open"), F.col("first.leader.node")
                                        .alias("leader"), F.col("first.component").alias("its")), f"mixed-{turn}")
         unsure = mixed.agg(F.sum("open")).first()[0] or 0
-        last = not merged or unsure <= OPEN_PAIRS * members.count()
+        last = before is not None and unsure > before / 2 or unsure <= OPEN_PAIRS
+        before = unsure
         rest = placed.join(mixed, "key")
         if last:  # every pair that could still join two components
             pairs = (rest.select("key", F.col("node").alias("a"), F.col("component").alias("one"))
@@ -187,8 +189,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
             pairs = (rest.where("component <> its").groupBy(F.col("node").alias("a"))
                      .agg(F.min(F.struct(F.xxhash64("leader", F.lit(turn)), "leader")).getField("leader").alias("b")))
         found = scratch.save(confirmed(pairs), f"found-{turn}")
-        merged = not found.isEmpty()
-        if merged:
+        if not found.isEmpty():
             component = merge(component, found, str(turn))
         turn += 1
     # A component's name is the smallest id of all its documents, which its smallest class holds.
