@@ -9,7 +9,7 @@ confirmed on their full shingle sets.
 
 Groups are joined without listing all their pairs. Every set is first compared
 with one leader it shares a key with, and linked sets are merged into
-components. Rounds with other leaders follow while each at least halves the pairs
+components. Rounds with other leaders follow while each settles a tenth of the pairs
 that share a key but not a component. Those still left are then all compared.
 """
 
@@ -138,13 +138,31 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     classes = scratch.save(filled.groupBy(same).agg(F.min("doc_id").alias("node")), "classes")
     keyed = (filled.join(classes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
              .select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = scratch.save(keyed.join(shared.select("key"), "key").distinct(), "members")
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+              .where("low < high").select("key", "size"))
+    met = scratch.save(keyed.join(shared, "key").distinct(), "met")
+    # The text that others were copied from meets more sets than any copy does: it leads first.
+    members = scratch.save(met.join(met.groupBy("node").agg(F.sum("size").alias("company")), "node")
+                           .select("key", "node", "company"), "members")
     nodes = members.select("node").distinct()
     sets = scratch.save(
         texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
         .mapInArrow(_set_builder(words), f"node {id_type}, shingles array<bigint>"), "sets")
 
+    # Shingles that no other set has bound a set's overlap with every other one. In a group of texts that are
+    # alike but not alike enough, this rules out nearly all pairs before any is formed.
+    alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+             .groupBy("node").agg(F.count("*").alias("own")))
+    sizes = sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size"), F.count("*").alias("rows"))
+    # An id with several texts has no such bound.
+    bounds = sizes.join(alone, "node", "left").select(
+        "node", F.when(F.col("rows") == 1, F.col("size")).alias("size"), F.coalesce("own", F.lit(0)).alias("own"))
+    members = scratch.save(
+        members.join(bounds, "node").where(f"size is null or 100 * (size - own) >= {percent} * size"), "linkable")
+    possible = F.coalesce(F.expr(f"100 * least(size_a - own_a, size_b - own_b) >= "
+                                 f"{percent} * greatest(size_a + own_b, size_b + own_a)"), F.lit(True))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
@@ -169,25 +187,26 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     turn, before, last = 0, None, False
     while not last:
         placed = scratch.save(members.join(component, "node"), f"placed-{turn}")
+        chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) + 1 if turn else F.lit(1)
         groups = placed.groupBy("key", "component").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader"))
+            F.count("*").alias("n"), F.max(F.struct((F.col("company") * chance).alias("weight"), "node")).alias("leader"))
         mixed = scratch.save(
             groups.groupBy("key").agg(
                 F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
-                F.min(F.struct("leader", "component")).alias("first"))
-            .where("parts > 1").select("key", F.expr("(size * size - within) / 2").alias("open"), F.col("first.leader.node")
+                F.max(F.struct("leader", "component")).alias("first"))
+            .where("parts > 1").select("key", F.expr("(size * size - within) / 2").alias("open"), F.col("first.leader")
                                        .alias("leader"), F.col("first.component").alias("its")), f"mixed-{turn}")
         unsure = mixed.agg(F.sum("open")).first()[0] or 0
-        last = before is not None and unsure > before / 2 or unsure <= OPEN_PAIRS
+        last = before is not None and unsure > 0.9 * float(before) or unsure <= OPEN_PAIRS
         before = unsure
         rest = placed.join(mixed, "key")
         if last:  # every pair that could still join two components
-            pairs = (rest.select("key", F.col("node").alias("a"), F.col("component").alias("one"))
-                     .join(rest.select("key", F.col("node").alias("b"), F.col("component").alias("other")), "key")
-                     .where("one < other").select("a", "b").distinct())
+            one, other = (rest.select("key", F.col("node").alias(x), F.col("component").alias(f"in_{x}"),
+                                      F.col("size").alias(f"size_{x}"), F.col("own").alias(f"own_{x}")) for x in "ab")
+            pairs = one.join(other, "key").where("in_a < in_b").where(possible).select("a", "b").distinct()
         else:  # one leader for each set
             pairs = (rest.where("component <> its").groupBy(F.col("node").alias("a"))
-                     .agg(F.min(F.struct(F.xxhash64("leader", F.lit(turn)), "leader")).getField("leader").alias("b")))
+                     .agg(F.max("leader").getField("node").alias("b")))
         found = scratch.save(confirmed(pairs), f"found-{turn}")
         if not found.isEmpty():
             component = merge(component, found, str(turn))

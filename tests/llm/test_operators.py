@@ -49,7 +49,7 @@ def test_shards_follow_the_published_hash(spark, shards):
 
 def test_fingerprints_tell_edits_from_others(spark):
     rng = np.random.default_rng(1)
-    words = [f"w{k}" for k in range(3000)]
+    words = [f"w{k}" for k in range(100_000)]
     texts = [" ".join(rng.choice(words, 80)) for _ in range(60)]
     texts += [texts[0], None, "", "?!", texts[1].rsplit(" ", 4)[0]]
     docs = table(spark, texts)
