@@ -1,8 +1,9 @@
 """Aggregate expressions with the report semantics.
 
-Sums are computed as DECIMAL(38,10) and cast to double at the end, so a total
-does not depend on how rows are split across tasks. A value that does not fit
-the decimal (or a sum that overflows it) falls back to the double sum.
+Each value is split into a decimal part, summed exactly, and the remainder that
+the decimal cannot hold, summed as double. Values with up to ten decimals have
+no remainder, so their total does not depend on how rows are split across tasks,
+and smaller digits still count.
 A sum of nothing is 0; a mean is the plain mean of non-null values and stays
 null when there are none.
 """
@@ -12,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_SUM_TYPE = "decimal(38,10)"
+EXACT_TYPE = "decimal(28,10)"
 
 
 def exact_sum(c: Column) -> Column:
     """Sum of the non-null values (null when there are none)."""
-    as_decimal = c.try_cast(EXACT_SUM_TYPE)
-    exact = F.when(F.count(c) == F.count(as_decimal),
-                   F.try_sum(as_decimal).cast("double"))
-    return F.coalesce(exact, F.sum(c.cast("double")))
+    value = c.cast("double")
+    part = F.when(c.isNotNull(), F.coalesce(value.try_cast(EXACT_TYPE), F.lit(0).cast(EXACT_TYPE)))
+    return F.sum(part).cast("double") + F.sum(value - part.cast("double"))
 
 
 def total(c: Column) -> Column:

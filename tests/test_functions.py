@@ -141,3 +141,14 @@ def test_month_names(spark):
 @pytest.mark.parametrize("value,expected", [(0.125, "0.12"), (2.675, "2.67"), (1.005, "1.00")])
 def test_rounding_uses_binary_value(spark, value, expected):
     assert labels_of(spark, [value], lambda c: L.fixed(c, 2)) == [expected]
+
+
+def test_sums_keep_very_small_values(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.aggregates import exact_sum, mean
+    rows = [(1, 1e-11), (1, 2e-11), (2, 0.1), (2, 0.2), (3, None), (4, 1e30), (4, 1.5)]
+    got = {r.k: (r.s, r.m) for r in spark.createDataFrame(rows, "k int, x double").groupBy("k")
+           .agg(exact_sum(F.col("x")).alias("s"), mean(F.col("x")).alias("m")).collect()}
+    assert abs(got[1][0] / 3e-11 - 1) < 1e-12 and abs(got[1][1] / 1.5e-11 - 1) < 1e-12
+    assert got[2][0] == 0.3 and got[3] == (None, None) and got[4][0] == 1e30
