@@ -7,4 +7,4 @@ shows. Every operator is a function from DataFrames to DataFrames, so Catalyst
 plans the whole job and Spark runs it on any cluster size.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

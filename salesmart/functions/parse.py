@@ -34,7 +34,9 @@ _NUMBER_CHARS = "0123456789+-.eE" + _SPACE
 def parse_number(c: Column) -> Column:
     """Double value of a decimal-number text, or null (see NUMBER_PATTERN)."""
     only_number_chars = F.translate(c, _NUMBER_CHARS, "") == F.lit("")
-    return F.when(only_number_chars, _trimmed(c).try_cast("double"))
+    value = _trimmed(c).try_cast("double")
+    # A value beyond the range of a double would make every total infinite.
+    return F.when(only_number_chars & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_day_first_date(c: Column) -> Column:

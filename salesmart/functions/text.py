@@ -165,6 +165,21 @@ def strip_edge_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def _without_marks(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: "".join(c for c in unicodedata.normalize("NFD", v)
+                                        if not unicodedata.category(c).startswith("M")),
+                      na_action="ignore")
+
+
+_without_marks_udf = F.pandas_udf(_without_marks, StringType())
+
+
+def plain_spelling(c: Column) -> Column:
+    """The text without accents, case and outer white space."""
+    bare = F.when(_non_ascii(c), _without_marks_udf(F.when(_non_ascii(c), c))).otherwise(c)
+    return strip_edge_space(F.lower(bare))
+
+
 def prepare_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Null tokens to null, then repair, on the given text columns."""
     df = df.withColumns({c: null_tokens(F.col(c)) for c in columns})

@@ -8,12 +8,12 @@ the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parse import parse_day_first_date, parse_flag, parse_number
-from salesmart.functions.text import (apply_known_fixes, prepare_text, repair_columns,
-                                      strip_edge_space)
+from salesmart.functions.text import (apply_known_fixes, plain_spelling, prepare_text,
+                                      repair_columns, strip_edge_space)
 from salesmart.sources.tables import (BRANCHES, CITIES, CUSTOMERS, SALES,
                                       SOURCE_SCHEMAS, TEXT_COLUMNS)
 
@@ -84,19 +84,24 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
     line) has the same seven source fields; otherwise it is missing its
     customer, date or amount, in that order.
 
-    Exact copies of a line are first counted in a grouped aggregate (combined
-    map-side, so a batch delivered many times never lands whole in one task);
-    the window that finds each sale's first line then sees one row per
-    distinct line, and the copies are expanded back at the end.
+    A grouped minimum finds each sale's first line, and exact copies of a line
+    are counted; both are combined map-side. They meet on the line number too,
+    so thousands of equal lines under different numbers spread over all tasks.
     """
     if prepared is None:
         prepared = prepare_sales(sales)
-    copies = prepared.groupBy(*SALE_FIELDS, "nro_linea", "lote").agg(
-        F.count(F.lit(1)).alias("__copies"))
-    order = Window.partitionBy(*SALE_FIELDS).orderBy("nro_linea", "lote")
-    lines = copies.select(
+    line = [*SALE_FIELDS, "nro_linea", "lote"]
+    copies = prepared.groupBy(*line).agg(F.count(F.lit(1)).alias("__copies"))
+    first = (prepared.groupBy(*SALE_FIELDS).agg(F.min(F.struct("nro_linea", "lote")).alias("__line"))
+             .select(*[F.col(c).alias(f"__{c}") for c in SALE_FIELDS],
+                     F.col("__line.nro_linea").alias("__nro_linea"),
+                     F.col("__line.lote").alias("__lote"), F.lit(True).alias("__is_first")))
+    same = F.lit(True)
+    for c in line:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    lines = copies.join(first, same, "left").select(
         F.col("nro_linea").alias("line_no"), F.col("lote").alias("loaded_at"), "__copies",
-        (F.row_number().over(order) == 1).alias("__first"), F.col("id_cliente"),
+        F.col("__is_first").isNotNull().alias("__first"), F.col("id_cliente"),
         parse_day_first_date(F.col("fecha")).alias("__date"),
         parse_number(F.col("monto")).alias("__amount"))
     missing = (F.when(F.col("id_cliente").isNull(), F.lit(REASON_MISSING_CUSTOMER))
@@ -113,6 +118,43 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
     return lines.select("line_no", "loaded_at", F.explode(reasons).alias("reason"))
 
 
+def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sales lines with the fields of their newest correction, nulls included.
+
+    A correction names its line in ``linea_corregida``; the latest landing
+    counts, then the largest line number. Corrections of unknown lines have no
+    effect, and applying the same ones again changes nothing.
+    """
+    types = SOURCE_SCHEMAS[SALES]
+    fields = F.struct(*[F.col(c).cast(types[c]).alias(c) for c in SALE_FIELDS])
+    newest = (corrections.groupBy(F.col("linea_corregida").alias("__line"))
+              .agg(F.max_by(fields, F.struct("lote", "nro_linea")).alias("__new")))
+    joined = sales.join(newest, sales["nro_linea"] == newest["__line"], "left")
+    return joined.select(*[
+        F.when(F.col("__line").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c)
+        if c in SALE_FIELDS else F.col(c) for c in types])
+
+
+def double_counted_sales(clean: DataFrame) -> DataFrame:
+    """Clean sales that repeat an earlier one under another spelling.
+
+    Customer, date, amounts, rate and branch agree as typed values, and the
+    products agree without accents, case and outer white space. Each surplus
+    line comes with the first line of its sale. The first lines are a grouped
+    minimum, of which only those of repeated sales meet the rows again.
+    """
+    keys = ["customer_id", "sale_date", "amount", "profit", "rate", "branch_id", "__product"]
+    rows = clean.withColumn("__product", plain_spelling(F.col("product")))
+    first = (rows.groupBy(*[F.col(c).alias(f"__key_{c}") for c in keys])
+             .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("__last"))
+             .where(F.col("__last") > F.col("first_line_no")))
+    same = F.col("line_no") > F.col("first_line_no")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"__key_{c}"))
+    return rows.join(first, same).select("line_no", "first_line_no", "customer_id", "sale_date",
+                                         "product", "amount", "profit")
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Customer dimension: first line per id, normalized segment and flag."""
     prepared = prepare_text(customers.select(*SOURCE_SCHEMAS[CUSTOMERS]),

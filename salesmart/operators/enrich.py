@@ -21,9 +21,6 @@ CREDIT_LABEL = "Crédito"
 INVESTMENT_LABEL = "Inversión"
 # Amount bands: (0, q1], (q1, q3], above q3; amounts of 0 or less get none.
 BAND_LOW, BAND_MID, BAND_HIGH = "Bajo", "Medio", "Alto"
-# Largest number of distinct products whose mean rates are broadcast to
-# every task; beyond it the means are joined with a shuffle.
-MAX_BROADCAST_GROUPS = 100_000
 
 
 def classify_product(df: DataFrame, column: str = "product") -> DataFrame:
@@ -65,18 +62,15 @@ def product_rate_means(df: DataFrame) -> DataFrame:
                  F.try_divide(exact_sum(F.col("rate")), F.count("rate")).alias("mean_rate")))
 
 
-def rate_differential(df: DataFrame, means: DataFrame,
-                      max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+def rate_differential(df: DataFrame, means: DataFrame) -> DataFrame:
     """Add ``rate_diff``: the rate minus the mean rate of its product.
 
-    Products are few and some hold most sales, so a shuffle join on product
-    would put each product in one task. The means table is counted first and
-    broadcast when it is within ``max_broadcast_groups`` rows; past that the
-    join is left to the planner, with adaptive execution splitting skew.
+    Some products hold most sales, so a shuffle join on product is uneven.
+    Pass ``means`` as a written table: Spark then knows its size in bytes and
+    broadcasts it when small, and adaptive execution splits skew otherwise.
     """
-    means = means.select(F.col("product").alias("__product"),
-                         F.col("mean_rate").alias("__mean_rate")).persist()
-    side = F.broadcast(means) if means.count() <= max_broadcast_groups else means
+    side = means.select(F.col("product").alias("__product"),
+                        F.col("mean_rate").alias("__mean_rate"))
     joined = df.join(side, df["product"] == side["__product"], "left")
     return (joined.withColumn("rate_diff", F.col("rate") - F.col("__mean_rate"))
             .drop("__product", "__mean_rate"))

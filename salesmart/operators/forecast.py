@@ -158,3 +158,33 @@ def trend_forecast_by_product(fact: DataFrame) -> DataFrame:
         "product", "weeks", "slope", "intercept", "next_week",
         (F.col("intercept") + F.col("slope") * F.col("next_week")).alias("forecast")
     ).orderBy("product")
+
+
+def forecast_backtest(fact: DataFrame, n: int = WINDOW_WEEKS) -> DataFrame:
+    """What both forecasts would have said for past weeks, and how far off they were.
+
+    Weeks are those of one year, by their Monday. The first and last week are
+    left out as incomplete. Every forecast uses only earlier weeks, of which
+    there must be at least ``n``. The windows run over one row per week.
+    """
+    weekly = (fact.groupBy(F.trunc("sale_date", "week").alias("week_start"))
+              .agg(total(F.col("profit")).alias("actual")))
+    w = Window.orderBy("week_start")
+    inner = F.lag("week_start").over(w).isNotNull() & F.lead("week_start").over(w).isNotNull()
+    weekly = weekly.withColumn("__inner", inner).where("__inner")
+    before, latest = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(-n, -1)
+    # Weeks since 2000-01-03, a Monday.
+    at = F.datediff("week_start", F.lit("2000-01-03").cast("date")) / 7
+    weekly = weekly.withColumn("__at", at)
+    line = (F.regr_intercept("actual", "__at").over(before)
+            + F.regr_slope("actual", "__at").over(before) * F.col("__at"))
+    methods = F.array(
+        F.struct(F.lit("moving_average").alias("method"), F.avg("actual").over(latest).alias("forecast")),
+        F.struct(F.lit("linear_trend").alias("method"), line.alias("forecast")))
+    rows = (weekly.select("week_start", "actual", F.count("actual").over(before).alias("__before"),
+                          methods.alias("m")).where(F.col("__before") >= n)
+            .select("week_start", F.explode("m").alias("m"), "actual"))
+    error = F.col("m.forecast") - F.col("actual")
+    return rows.select("week_start", "m.method", "m.forecast", "actual", error.alias("error"),
+                       F.when(F.col("actual") != 0, 100 * error / F.col("actual")).alias("error_pct")
+                       ).orderBy("week_start", "method")

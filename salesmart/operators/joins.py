@@ -45,26 +45,21 @@ def unmatched_sale_keys(sales: DataFrame, customers: DataFrame, cities: DataFram
                         branches: DataFrame) -> DataFrame:
     """Clean sales whose customer, customer city or branch has no dimension row.
 
-    Anti-joins (null-safe, like the lookups) against each dimension's keys,
-    then a count per kind and key value.
+    Sales are first counted per customer and per branch, so a key that holds a
+    large share of them is one row in the null-safe joins that follow.
     """
-    cust_keys = customers.select(F.col("customer_id").alias("__k"), "city_id")
-    matched_city = (sales.join(cust_keys, sales["customer_id"].eqNullSafe(cust_keys["__k"]))
-                    .select(cust_keys["city_id"].alias("key_value")))
+    def counted(column: str) -> DataFrame:
+        return sales.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("sales"))
 
-    def missing(keys: DataFrame, column: str, source: DataFrame) -> DataFrame:
+    def missing(kind: str, counts: DataFrame, keys: DataFrame, column: str) -> DataFrame:
         k = keys.select(F.col(column).alias("__k"))
-        return source.join(k, source["key_value"].eqNullSafe(k["__k"]), "left_anti")
+        return (counts.join(k, counts["key_value"].eqNullSafe(k["__k"]), "left_anti")
+                .select(F.lit(kind).alias("kind"), "key_value", "sales"))
 
-    parts = [
-        missing(customers, "customer_id",
-                sales.select(F.col("customer_id").alias("key_value")))
-        .withColumn("kind", F.lit("customer")),
-        missing(cities, "city_id", matched_city).withColumn("kind", F.lit("city")),
-        missing(branches, "branch_id",
-                sales.select(F.col("branch_id").alias("key_value")))
-        .withColumn("kind", F.lit("branch")),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (rows.groupBy("kind", "key_value").agg(F.count(F.lit(1)).alias("sales"))
-            .select("kind", "key_value", "sales"))
+    per_customer = counted("customer_id")
+    home = customers.select(F.col("customer_id").alias("__k"), "city_id")
+    per_city = (per_customer.join(home, per_customer["key_value"].eqNullSafe(home["__k"]))
+                .groupBy(F.col("city_id").alias("key_value")).agg(F.sum("sales").alias("sales")))
+    return (missing("customer", per_customer, customers, "customer_id")
+            .unionByName(missing("city", per_city, cities, "city_id"))
+            .unionByName(missing("branch", counted("branch_id"), branches, "branch_id")))

@@ -8,6 +8,8 @@ Report entry points run on the filtered fact with the default filters
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import clean as C
@@ -17,7 +19,8 @@ from salesmart.operators import joins as J
 from salesmart.operators import reports as R
 from salesmart.plans import mart as M
 from salesmart.plans import pages as P
-from salesmart.sources.tables import read_sources
+from salesmart.sources.tables import (BRANCHES, CITIES, CUSTOMERS, SALES, read_source,
+                                      read_sources)
 
 
 def _sources(spark: SparkSession, folder: str):
@@ -38,31 +41,30 @@ def _complete_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 # Cleaning and joining.
 
-def _repaired_sales(spark: SparkSession, folder: str) -> DataFrame:
-    # The repaired extract the session's published mart was built from.
-    return M.published_mart(spark, folder).prepared_sales
-
-
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_sales(None, _repaired_sales(spark, folder))
+    return C.clean_sales(read_source(spark, folder, SALES))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return M.published_mart(spark, folder).customers
+    return C.clean_customers(read_source(spark, folder, CUSTOMERS)).select(*M.CUSTOMER_COLUMNS)
 
 
 def clean_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return M.published_mart(spark, folder).cities
+    return C.clean_cities(read_source(spark, folder, CITIES)).select(*M.CITY_COLUMNS)
 
 
 def clean_branches(spark: SparkSession, folder: str) -> DataFrame:
-    return M.published_mart(spark, folder).branches
+    return C.clean_branches(read_source(spark, folder, BRANCHES)).select(*M.BRANCH_COLUMNS)
 
 
 def denormalize_sales(spark: SparkSession, folder: str) -> DataFrame:
-    mart = M.published_mart(spark, folder)
-    return J.denormalize(C.clean_sales(None, mart.prepared_sales), mart.customers,
-                         mart.cities, mart.branches).select(*M.JOINED_COLUMNS)
+    return J.denormalize(clean_sales(spark, folder), clean_customers(spark, folder),
+                         clean_cities(spark, folder), clean_branches(spark, folder)
+                         ).select(*M.JOINED_COLUMNS)
+
+
+def double_counted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return C.double_counted_sales(M.materialize(clean_sales(spark, folder), "clean-sales"))
 
 
 def repair_text_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +72,8 @@ def repair_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return C.rejected_sales(None, _repaired_sales(spark, folder))
+    return C.rejected_sales(
+        None, M.materialize(C.prepare_sales(read_source(spark, folder, SALES)), "repaired-sales"))
 
 
 def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,12 +83,11 @@ def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_sale_keys(spark: SparkSession, folder: str) -> DataFrame:
     mart = M.published_mart(spark, folder)
-    return J.unmatched_sale_keys(C.clean_sales(None, mart.prepared_sales), mart.customers,
-                                 mart.cities, mart.branches)
+    return J.unmatched_sale_keys(mart.fact, mart.customers, mart.cities, mart.branches)
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return M.source_row_counts(_sources(spark, folder), M.published_mart(spark, folder))
+    return M.published_mart(spark, folder).row_counts
 
 
 # Fact statistics.
@@ -246,6 +248,11 @@ def forecast_page(spark: SparkSession, folder: str) -> DataFrame:
     return P.forecast_page(_fact(spark, folder))
 
 
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    fact = M.with_month_names(_fact(spark, folder))
+    return P.dashboard(M.filter_fact(fact), fact)
+
+
 # Forecasts over the unfiltered fact.
 
 def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,9 +299,22 @@ def trend_forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return FC.trend_forecast_by_product(_fact(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.forecast_backtest(_fact(spark, folder))
+
+
 # The batch job and its sinks. Outputs go to a stable folder per input
 # folder under the session's shared checkpoint storage.
 
+def apply_sale_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The published fact with the corrected lines of ``correcciones`` in place."""
+    def read(spark, folder, fmt):
+        sources = read_sources(spark, folder, fmt)
+        corrections = spark.read.format(fmt).load(f"{folder.rstrip('/')}/correcciones.{fmt}")
+        return replace(sources, sales=C.corrected_sales(sources.sales, corrections))
+    return M.published_mart(spark, folder, extra_inputs=("correcciones",), read=read).fact
+
+
 def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     from salesmart.plans.job import run_sales_mart_job
     return run_sales_mart_job(spark, folder).fact

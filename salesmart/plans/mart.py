@@ -7,24 +7,30 @@ enrichment needs two global statistics (amount quartiles, product mean
 rates) besides the rows, so without them the text repair, deduplication and
 joins would run several times. The written tables also cut the lineage that
 a lost executor would otherwise replay.
+
+``published_mart`` keeps the finished tables under a signature of their input
+files, so later sessions report on them without building them again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import month_name
 from salesmart.operators.clean import (clean_branches, clean_cities,
-                                       clean_customers, clean_sales, prepare_sales)
+                                       clean_customers, clean_sales, prepare_sales,
+                                       rejected_sales)
 from salesmart.operators.enrich import (amount_quartiles, band_amount,
                                         calendar_parts, classify_product,
                                         product_rate_means, rate_differential)
 from salesmart.operators.joins import denormalize
-from salesmart.session import scratch_path
-from salesmart.sources.tables import Sources
+from salesmart.session import checkpoint_root, remove_scratch, scratch_path
+from salesmart.sources.files import child_dirs, input_signature, is_complete
+from salesmart.sources.tables import SOURCE_NAMES, Sources, read_sources
 
 SALE_COLUMNS = ("line_no", "loaded_at", "customer_id", "sale_date", "product",
                 "amount", "profit", "rate", "branch_id")
@@ -39,13 +45,15 @@ BRANCH_COLUMNS = ("branch_id", "branch", "branch_city_id", "manager", "line_no")
 
 @dataclass(frozen=True)
 class SalesMart:
-    """The published tables: the fact and the three clean dimensions."""
+    """The fact, the three clean dimensions, the rejected sales lines with their
+    reasons, and the rows read and kept."""
 
     fact: DataFrame
     customers: DataFrame
     cities: DataFrame
     branches: DataFrame
-    prepared_sales: DataFrame | None = None
+    rejected: DataFrame
+    row_counts: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their published names."""
@@ -53,43 +61,43 @@ class SalesMart:
                 "dim_ciudades": self.cities, "dim_sucursales": self.branches}
 
 
-def materialize(df: DataFrame, purpose: str = "stage",
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table in a fresh folder of the shared
-    checkpoint storage and read it back.
+def materialize(df: DataFrame, purpose: str = "stage", work: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back.
+
+    It goes into the folder ``work``, or else into a fresh folder of the shared
+    checkpoint storage.
 
     This cuts the lineage like a reliable checkpoint, but runs the plan once
     (a checkpoint computes it again to write it) and the table read back keeps
     column pruning and filter push-down.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    path = f"{work}/{purpose}" if work else scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def enrich_fact(joined: DataFrame) -> DataFrame:
+def enrich_fact(joined: DataFrame, work: str | None = None) -> DataFrame:
     """Add product type, amount band, rate differential and calendar parts."""
     out = classify_product(joined)
     out = band_amount(out, amount_quartiles(joined))
-    out = rate_differential(out, product_rate_means(joined))
+    out = rate_differential(out, materialize(product_rate_means(joined), "product-means", work))
     return calendar_parts(out).select(*FACT_COLUMNS)
 
 
-def build_sales_mart(sources: Sources, checkpoint: bool = True) -> SalesMart:
-    """Clean, join and enrich the four extracts into the sales mart."""
-    customers = clean_customers(sources.customers)
-    cities = clean_cities(sources.cities)
-    branches = clean_branches(sources.branches)
-    prepared = prepare_sales(sources.sales)
-    if checkpoint:
-        # The repaired extract feeds both the clean sales and the quarantine.
-        prepared = materialize(prepared, "repaired-sales")
-    joined = denormalize(clean_sales(sources.sales, prepared), customers, cities, branches)
-    joined = joined.select(*JOINED_COLUMNS)
-    if checkpoint:
-        joined = materialize(joined, "joined-sales")
-    return SalesMart(enrich_fact(joined), customers.select(*CUSTOMER_COLUMNS),
-                     cities.select(*CITY_COLUMNS), branches.select(*BRANCH_COLUMNS), prepared)
+def build_sales_mart(sources: Sources, work: str | None = None) -> SalesMart:
+    """Clean, join and enrich the four extracts into the sales mart.
+
+    The mart reads intermediate tables in the folder ``work``.
+    """
+    customers = clean_customers(sources.customers).select(*CUSTOMER_COLUMNS)
+    cities = clean_cities(sources.cities).select(*CITY_COLUMNS)
+    branches = clean_branches(sources.branches).select(*BRANCH_COLUMNS)
+    # The repaired extract feeds both the clean sales and the quarantine.
+    prepared = materialize(prepare_sales(sources.sales), "repaired-sales", work)
+    joined = denormalize(clean_sales(None, prepared), customers, cities, branches)
+    fact = enrich_fact(materialize(joined.select(*JOINED_COLUMNS), "joined-sales", work), work)
+    return SalesMart(fact, customers, cities, branches, rejected_sales(None, prepared),
+                     source_row_counts(sources, fact, customers, cities, branches))
 
 
 def with_month_names(fact: DataFrame) -> DataFrame:
@@ -116,63 +124,53 @@ def filter_fact(fact: DataFrame, years=None, regions=None, segments=None,
     return fact.where(cond)
 
 
-def source_row_counts(sources: Sources, mart: SalesMart) -> DataFrame:
-    """Rows read per source and kept after cleaning, plus the fact's rows."""
-    def counts(name: str, read: DataFrame, kept: DataFrame) -> DataFrame:
+def source_row_counts(sources: Sources, fact: DataFrame, customers: DataFrame,
+                      cities: DataFrame, branches: DataFrame) -> DataFrame:
+    """Rows read per source and kept after cleaning, plus the fact's rows.
+
+    The fact has one row per clean sale.
+    """
+    def rows(name: str, read: DataFrame, kept: DataFrame) -> DataFrame:
         r = read.agg(F.count(F.lit(1)).alias("rows_read"))
         k = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
         return r.crossJoin(k).select(F.lit(name).alias("table_name"), "rows_read", "rows_kept")
 
-    parts = [counts("ventas", sources.sales, clean_sales(sources.sales, mart.prepared_sales)),
-             counts("clientes", sources.customers, mart.customers),
-             counts("ciudades", sources.cities, mart.cities),
-             counts("sucursales", sources.branches, mart.branches)]
-    fact_rows = mart.fact.agg(F.count(F.lit(1)).alias("n"))
-    parts.append(fact_rows.select(F.lit("fact").alias("table_name"),
-                                  F.col("n").alias("rows_read"), F.col("n").alias("rows_kept")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    kept = dict(zip(SOURCE_NAMES, (fact, customers, cities, branches)))
+    out = rows("fact", fact, fact)
+    for name, read in sources.by_name().items():
+        out = out.unionByName(rows(name, read, kept[name]))
     return out
 
 
-def input_fingerprint(spark, paths: list[str]) -> tuple:
-    """Paths, sizes and modification times of every file under ``paths``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(entries))
-
-
-_PUBLISHED: dict[tuple, SalesMart] = {}
+# The tables of a published mart. The row counts are written last, so their
+# commit marker shows that the whole mart is there.
+_TABLES = ("fact", "customers", "cities", "branches", "rejected", "row_counts")
 
 
-def published_mart(spark, folder: str, fmt: str = "parquet") -> SalesMart:
-    """The sales mart of the extracts in ``folder``, built once per session.
+def published_mart(spark: SparkSession, folder: str, fmt: str = "parquet",
+                   extra_inputs: tuple[str, ...] = (), read=read_sources) -> SalesMart:
+    """The sales mart of the extracts in ``folder``, built only when their files changed.
 
-    Reports read the published fact instead of rebuilding it. The mart is
-    rebuilt when any input file changes (path, size or modification time) or
-    when the session's SparkContext is a different one. The fact is stored
-    as a reliable checkpoint in the shared checkpoint folder.
+    It lives in the shared checkpoint folder, under a signature of the input
+    files and the library version; any session opens it there. A build that
+    stopped part-way has no commit marker and is never read. ``read`` gives the
+    sources when they aren't just the four extracts, and ``extra_inputs`` names
+    the further tables that it reads.
     """
-    from salesmart.sources.tables import SOURCE_NAMES, read_sources
-    paths = [f"{folder.rstrip('/')}/{n}.{fmt}" for n in SOURCE_NAMES]
-    key = (spark.sparkContext.applicationId, folder, fmt, input_fingerprint(spark, paths))
-    mart = _PUBLISHED.get(key)
-    if mart is None:
-        built = build_sales_mart(read_sources(spark, folder, fmt))
-        # Partitioned by year, so a report on some years reads only those.
-        fact = materialize(built.fact, "fact", partition_by=("year",))
-        mart = SalesMart(fact, materialize(built.customers, "customers"),
-                         materialize(built.cities, "cities"),
-                         materialize(built.branches, "branches"), built.prepared_sales)
-        _PUBLISHED.clear()
-        _PUBLISHED[key] = mart
-    return mart
+    from salesmart import __version__
+    paths = [f"{folder.rstrip('/')}/{n}.{fmt}" for n in (*SOURCE_NAMES, *extra_inputs)]
+    root = f"{checkpoint_root(spark)}/salesmart-mart/{input_signature(spark, paths, __version__)}"
+    runs = [r for r in child_dirs(spark, root) if is_complete(spark, f"{root}/{r}/{_TABLES[-1]}")]
+    run = f"{root}/{runs[0] if runs else uuid.uuid4().hex}"
+    if not runs:
+        sources = read(spark, folder, fmt)
+        work = scratch_path(spark, "build")
+        built = build_sales_mart(sources, work)
+        for name in _TABLES[:-1]:
+            # The fact is partitioned by year, so a report on some years reads only those.
+            getattr(built, name).write.partitionBy(*["year"] * (name == "fact")).parquet(f"{run}/{name}")
+        kept = [spark.read.parquet(f"{run}/{name}") for name in _TABLES[:4]]
+        source_row_counts(sources, *kept).coalesce(1).write.parquet(f"{run}/{_TABLES[-1]}")
+        remove_scratch(spark, work)
+    tables = {name: spark.read.parquet(f"{run}/{name}") for name in _TABLES}
+    return SalesMart(**tables | {"fact": tables["fact"].select(*FACT_COLUMNS)})

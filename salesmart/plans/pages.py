@@ -9,11 +9,15 @@ sections apart. The result is long-form: ``section`` names the section and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.aggregates import mean, total
 from salesmart.operators import forecast as FC
+from salesmart.operators import reports as R
 
 PAGE_COLUMNS = ("section", "key", "key2", "sales", "profit", "amount", "rate",
                 "rate_diff", "strategic_sales")
@@ -37,19 +41,27 @@ def sectioned_aggregate(f: DataFrame, sections: dict[str, list[str]]) -> DataFra
         mean(F.col("rate")).alias("rate"),
         mean(F.col("rate_diff")).alias("rate_diff"),
         F.coalesce(F.sum("strategic"), F.lit(0)).cast("bigint").alias("strategic_sales"))
-    parts = []
-    for name, keys in sections.items():
-        present = F.lit(True)
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        key_cols = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * 2
-        parts.append(agg.where((F.col("__gid") == gid(keys)) & present).select(
-            F.lit(name).alias("section"), key_cols[0].alias("key"), key_cols[1].alias("key2"),
-            *PAGE_COLUMNS[3:]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("section", "key", "key2")
+
+    def pick(value) -> Column:
+        """``value(name, keys)`` of the section that the row belongs to."""
+        return F.coalesce(*[F.when(F.col("__gid") == gid(keys), value(name, keys))
+                            for name, keys in sections.items()])
+
+    def key(i: int):
+        return lambda _, keys: F.col(keys[i]).cast("string") if len(keys) > i else F.lit(None).cast("string")
+
+    complete = pick(lambda _, keys: reduce(and_, [F.col(k).isNotNull() for k in keys], F.lit(True)))
+    return (agg.where(complete).select(pick(lambda name, _: F.lit(name)).alias("section"),
+                                       pick(key(0)).alias("key"), pick(key(1)).alias("key2"),
+                                       *PAGE_COLUMNS[3:])
+            .orderBy("section", "key", "key2"))
+
+
+def _extra(df: DataFrame, section: str, **columns) -> DataFrame:
+    """Rows of a section that isn't a grouping, in the page's columns."""
+    types = dict(key="string", key2="string", sales="bigint", strategic_sales="bigint")
+    return df.select(F.lit(section).alias("section"), *[
+        columns.get(c, F.lit(None)).cast(types.get(c, "double")).alias(c) for c in PAGE_COLUMNS[1:]])
 
 
 def executive_summary_page(f: DataFrame) -> DataFrame:
@@ -59,16 +71,23 @@ def executive_summary_page(f: DataFrame) -> DataFrame:
 
 
 def products_page(f: DataFrame) -> DataFrame:
-    """Profit and mean rate per product, per month and product, per type and band."""
-    return sectioned_aggregate(f, {"product": ["product"],
-                                   "month_product": ["month", "product"],
-                                   "type_band": ["product_type", "amount_band"]})
+    """Profit and mean rate per product, per month and product, per type and
+    band, and the thresholds of the bands."""
+    edges = R.band_thresholds(f).select(F.explode(F.create_map(
+        F.lit("q1"), F.col("q1"), F.lit("q3"), F.col("q3"))).alias("name", "edge"))
+    return sectioned_aggregate(f, {
+        "product": ["product"], "month_product": ["month", "product"],
+        "type_band": ["product_type", "amount_band"]}).unionByName(
+            _extra(edges, "band_threshold", key=F.col("name"), amount=F.col("edge")))
 
 
 def customers_page(f: DataFrame) -> DataFrame:
-    """Per segment (profit, differential), per band and per strategic flag."""
-    return sectioned_aggregate(f, {"segment": ["segment"], "band": ["amount_band"],
-                                   "strategic": ["strategic"]})
+    """Per segment (profit, differential), per band and per strategic flag, and
+    the top sales by rank and line number."""
+    return sectioned_aggregate(f, {
+        "segment": ["segment"], "band": ["amount_band"], "strategic": ["strategic"]}).unionByName(
+            _extra(R.top_sales(f), "top_sale", key=F.col("rank"), key2=F.col("line_no"),
+                   profit=F.col("profit"), amount=F.col("amount")))
 
 
 def geography_page(f: DataFrame) -> DataFrame:
@@ -78,9 +97,15 @@ def geography_page(f: DataFrame) -> DataFrame:
 
 
 def branches_page(f: DataFrame) -> DataFrame:
-    """Branch and manager scorecard, profit per month, mean rate per branch."""
-    return sectioned_aggregate(f, {"branch_manager": ["branch", "manager"],
+    """Branch and manager scorecard, profit per month, mean rate per branch, and
+    the best and worst month."""
+    months = R.best_worst_month(f)
+    page = sectioned_aggregate(f, {"branch_manager": ["branch", "manager"],
                                    "month": ["month"], "branch": ["branch"]})
+    for end in ("best", "worst"):
+        page = page.unionByName(_extra(months, f"{end}_month", key=F.col(f"{end}_month"),
+                                       profit=F.col(f"{end}_profit")))
+    return page
 
 
 def forecast_page(fact: DataFrame, n: int = FC.WINDOW_WEEKS) -> DataFrame:
@@ -103,3 +128,45 @@ def forecast_page(fact: DataFrame, n: int = FC.WINDOW_WEEKS) -> DataFrame:
     change = FC.mean_weekly_change(complete, n)
     rows = history.unionByName(ma).unionByName(trend)
     return rows.crossJoin(change).orderBy("week", "kind")
+
+
+def _measures(df: DataFrame, page: str, section: str, keys: list[str]) -> DataFrame:
+    """One row per row of ``df`` and column that isn't a key."""
+    kinds = dict(df.dtypes)
+    cells = F.array(*[F.struct(
+        F.lit(c).alias("measure"),
+        (F.lit(None) if kinds[c] == "string" else F.col(c)).cast("double").alias("value"),
+        (F.col(c) if kinds[c] == "string" else F.lit(None)).cast("string").alias("label"))
+        for c in df.columns if c not in keys])
+    key1, key2 = [F.col(k).cast("string") for k in keys] + [F.lit("")] * (2 - len(keys))
+    return df.select(F.lit(page).alias("page"), F.lit(section).alias("section"),
+                     key1.alias("key1"), key2.alias("key2"), F.explode(cells).alias("x")
+                     ).select("page", "section", "key1", "key2", "x.*")
+
+
+def dashboard(f: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every section of all six pages, one row per figure or label.
+
+    ``f`` holds the filtered sales; the forecast page reads all of ``fact``.
+    """
+    weeks = FC.complete_weeks(FC.weekly_totals(fact))
+    pages = {
+        "summary": (f, {R.kpi_summary: [], R.profit_by_month: ["month"],
+                        R.profit_by_product_type: ["product_type"], R.monthly_trend: ["month"]}),
+        "products": (f, {R.profit_by_product: ["product"], R.rate_by_product: ["product"],
+                         R.monthly_profit_by_product: ["month", "product"], R.band_thresholds: [],
+                         R.amount_by_type_and_band: ["product_type", "amount_band"]}),
+        "customers": (f, {R.profit_by_segment: ["segment"], R.differential_by_segment: ["segment"],
+                          R.top_sales: ["rank"], R.band_distribution: ["amount_band"],
+                          R.strategic_distribution: ["label"]}),
+        "geography": (f, {R.profit_by_region: ["region"], R.profit_by_department: ["department"],
+                          R.profit_by_city: ["city"], R.profit_by_region_segment: ["region", "segment"]}),
+        "branches": (f, {R.branch_scorecard: ["branch", "manager"], R.best_worst_month: [],
+                         R.profit_by_month: ["month"], R.rate_by_branch: ["branch"]}),
+        "forecast": (weeks, {FC.recent_weeks: ["week"], FC.moving_average_forecast: [],
+                             FC.mean_weekly_change: [], FC.linear_trend_forecast: [],
+                             FC.fitted_trend: ["week"], FC.history_with_forecast: ["kind", "week"]}),
+    }
+    return reduce(DataFrame.unionByName, [
+        _measures(report(rows), page, report.__name__, keys)
+        for page, (rows, reports) in pages.items() for report, keys in reports.items()])

@@ -57,6 +57,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# The scratch folders that this process named, the only ones it may remove.
+_OWN_SCRATCH: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/salesmart-{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/salesmart-{purpose}-{uuid.uuid4().hex}"
+    _OWN_SCRATCH.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``scratch_path`` named in this process."""
+    if path not in _OWN_SCRATCH:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    _OWN_SCRATCH.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

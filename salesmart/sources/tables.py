@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SALES = "ventas"
@@ -110,8 +110,7 @@ def with_file_line_numbers(df: DataFrame, column: str = "nro_linea") -> DataFram
     ``monotonically_increasing_id`` grows with it. A small table with one row
     per (file, split) holds each split's row count and first id; running sums
     over it, ordered by file path and split start, give each split's first
-    line number. That table has one row per split (bounded by the input size
-    over the split size), so it is broadcast back. Lines are numbered from 1
+    line number. That table has one row per split. Lines are numbered from 1
     across the files in path order; the header lines are not counted.
     """
     tagged = df.select("*", F.col("_metadata.file_path").alias("__file"),
@@ -119,31 +118,40 @@ def with_file_line_numbers(df: DataFrame, column: str = "nro_linea") -> DataFram
                        F.monotonically_increasing_id().alias("__id"))
     splits = tagged.groupBy("__file", "__block").agg(
         F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"))
-    from pyspark.sql import Window
     before = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(splits.drop("__rows")), ["__file", "__block"])
+    numbered = tagged.join(splits.drop("__rows"), ["__file", "__block"])
     line = F.col("__offset") + (F.col("__id") - F.col("__first_id")) + 1
     return numbered.withColumn(column, line).drop("__file", "__block", "__id", "__first_id",
                                                   "__offset")
 
 
+def _typed(c: Column, sql_type: str) -> Column:
+    """The text as ``sql_type``, or null; whole numbers may end in ``.0``."""
+    if sql_type == "bigint":
+        c = F.regexp_replace(c, r"^(\s*[+-]?\d+)\.0*(\s*)$", "$1$2")
+    return c.try_cast(sql_type)
+
+
 def read_source_csv(spark: SparkSession, path: str, name: str,
-                    encoding: str = "ISO-8859-1") -> DataFrame:
+                    encoding: str = "ISO-8859-1", quoted_line_breaks: bool = False) -> DataFrame:
     """Read a headed, comma-separated extract (Latin-1 by default).
 
     Every field is read as text and cast to its declared type with
     ``try_cast`` (a bad id becomes null instead of failing the read). Header
     names are stripped and lower-cased. When the file has no line-number
-    column, lines are numbered in file order.
+    column, lines are numbered in file order. With ``quoted_line_breaks`` a
+    quoted field may span lines; Spark then reads each file in one task, so
+    deliver a large extract as several files.
     """
     raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("inferSchema", False).option("escape", '"').csv(path))
+           .option("inferSchema", False).option("escape", '"')
+           .option("multiLine", quoted_line_breaks).csv(path))
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     if "nro_linea" not in raw.columns:
         raw = with_file_line_numbers(raw)
     schema = SOURCE_SCHEMAS[name]
-    declared = [(F.col(c).try_cast(t) if c in raw.columns else F.lit(None).cast(t)).alias(c)
+    declared = [(_typed(F.col(c).cast("string"), t) if c in raw.columns else F.lit(None).cast(t)).alias(c)
                 for c, t in schema.items()]
     extra = [F.col(c) for c in raw.columns if c not in schema]
     return raw.select(*declared, *extra)
