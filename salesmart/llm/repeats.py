@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,8 +147,15 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def decide(table: pa.Table) -> Iterator[pa.RecordBatch]:
         core = table["core"].to_numpy()
         if len(core):
-            masks = _repeated_windows(core, table["before"].to_pylist(), table["after"].to_pylist(),
-                                      table["times"].to_numpy())
+            # The only block of a core repeats as often as it occurs, whole or not at all.
+            edge = np.concatenate([[True], core[1:] != core[:-1], [True]])
+            alone, times = edge[:-1] & edge[1:], table["times"].to_numpy()
+            windows = pc.add(pc.binary_length(table["before"]), pc.binary_length(table["after"])).to_numpy() + 2 - BLOCK
+            masks = np.where(alone & (times > 1), (np.int64(1) << windows.astype(np.int64)) - 1, 0)
+            shared = table.filter(pa.array(~alone))
+            if len(shared):
+                masks[~alone] = _repeated_windows(core[~alone], shared["before"].to_pylist(),
+                                                  shared["after"].to_pylist(), times[~alone])
             some = pa.array(masks != 0)
             yield from (table.select(["core", "before", "after"]).append_column("windows", pa.array(masks))
                         .filter(some).combine_chunks().to_batches())
@@ -216,8 +224,10 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"), "doc_id", "text")
     cells = scratch.save(texts.select(*keys, "text").mapInArrow(
         _cells(length), f"{_KEYS}, anchor bigint, whole bigint, first int, last int, at int"), "cells")
-    anchors = (cells.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-               .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("equal")))
+    # Written, so that Spark can broadcast them or split the cells of a frequent anchor over many tasks.
+    anchors = scratch.save(
+        cells.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        .where("n > 1").select("anchor", (F.col("low") == F.col("high")).alias("equal")), "anchors")
     found = scratch.save(cells.join(anchors, "anchor").select(*keys, "first", "last", "at", "equal"), "found")
 
     contested = (found.where("not equal").distinct().groupBy(keys)
