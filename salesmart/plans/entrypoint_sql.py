@@ -384,3 +384,34 @@ EXPORT_MART_CSV_SQL = _sql(
     "SELECT 'dim_clientes', (SELECT count(*) FROM clean_customers) UNION ALL "
     "SELECT 'dim_ciudades', (SELECT count(*) FROM clean_cities) UNION ALL "
     "SELECT 'dim_sucursales', (SELECT count(*) FROM clean_branches)")
+
+DOUBLE_COUNTED_SALES_SQL = _sql(
+    "SELECT line_no, first_line_no, customer_id, sale_date, product, amount, profit FROM ("
+    "SELECT *, min(line_no) OVER (PARTITION BY customer_id, sale_date, amount, profit, rate, "
+    f"branch_id, regexp_replace(lower(strip_accents(product)), {_q(_SPACE_EDGES)}, '', 'g')) "
+    "AS first_line_no FROM clean_sales) WHERE line_no > first_line_no")
+
+# The fact over the sales lines with their newest corrections in place.
+_CORRECTED = ", ".join(f"CASE WHEN c.linea_corregida IS NULL THEN v.{x} ELSE c.{x} END AS {x}"
+                       for x in _SEVEN)
+APPLY_SALE_CORRECTIONS_SQL = (
+    "WITH newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY linea_corregida "
+    "ORDER BY lote DESC, nro_linea DESC) AS k FROM correcciones) WHERE k = 1), "
+    f"corrected AS (SELECT v.nro_linea, v.lote, {_CORRECTED} FROM ventas v "
+    "LEFT JOIN newest c ON v.nro_linea = c.linea_corregida), "
+    + FACT_SQL.removeprefix("WITH ").replace("FROM ventas", "FROM corrected"))
+
+FORECAST_BACKTEST_SQL = _sql(
+    "SELECT week_start, method, forecast, actual, forecast - actual AS error, "
+    "CASE WHEN actual <> 0 THEN 100 * (forecast - actual) / actual END AS error_pct FROM ("
+    "SELECT *, unnest(['moving_average', 'linear_trend']) AS method, "
+    "unnest([latest, intercept + slope * nth]) AS forecast FROM ("
+    "SELECT *, count(*) OVER past AS earlier, regr_slope(actual, nth) OVER past AS slope, "
+    "regr_intercept(actual, nth) OVER past AS intercept, "
+    "avg(actual) OVER (ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS latest "
+    "FROM (SELECT *, (week_start - DATE '2000-01-03') / 7 AS nth, lag(week_start) OVER o AS a, "
+    "lead(week_start) OVER o AS b FROM (SELECT CAST(date_trunc('week', sale_date) AS DATE) "
+    "AS week_start, COALESCE(sum(profit), 0) AS actual FROM fact GROUP BY 1) "
+    "WINDOW o AS (ORDER BY week_start)) WHERE a IS NOT NULL AND b IS NOT NULL "
+    "WINDOW past AS (ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) "
+    "WHERE earlier >= 4)")

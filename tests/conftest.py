@@ -26,7 +26,7 @@ def spark():
 def duck():
     def connect(sf: str):
         con = duckdb.connect()
-        for name in SOURCE_NAMES:
+        for name in (*SOURCE_NAMES, "correcciones"):
             path = os.path.join(data_dir(sf), f"{name}.parquet")
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
         return con

@@ -58,3 +58,14 @@ def test_line_numbers_follow_file_order(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.nro_linea, int(r.v)) for r in rows) == [(i + 1, i) for i in range(10000)]
+
+
+def test_quoted_line_breaks_and_whole_number_ids(spark):
+    from salesmart.sources.tables import read_source_csv
+    folder = scratch_path(spark, "csv-quoted")
+    # Made-up lines: a product with a line break, ids written as decimals.
+    spark.createDataFrame([('ID_Cliente ,Producto\n123.0,"two\nlines"\n7,cdt\n1.5,cdt',)], "value string") \
+        .coalesce(1).write.text(folder)
+    rows = read_source_csv(spark, folder, "ventas", quoted_line_breaks=True).collect()
+    assert sorted((r.nro_linea, r.id_cliente, r.producto) for r in rows) == [
+        (1, 123, "two\nlines"), (2, 7, "cdt"), (3, None, "cdt")]

@@ -147,3 +147,27 @@ def test_totals_do_not_depend_on_partitioning(spark):
     assert (one.profit, one.amount, one.strategic_sales) == (
         eight.profit, eight.amount, eight.strategic_sales)
     assert one.rate_pct == pytest.approx(eight.rate_pct, rel=1e-12)
+
+
+def test_dashboard_sections_hold_their_reports(spark):
+    folder = data_dir("sf0.001")
+    rows = EP.refresh_dashboard(spark, folder).collect()
+    assert len({tuple(r[:5]) for r in rows}) == len(rows)
+    shown = {r.key1: r.value for r in rows if (r.page, r.section) == ("geography", "profit_by_region")}
+    assert shown == {r.region: r.profit for r in EP.profit_by_region(spark, folder).collect()}
+    best = [r.label for r in rows if r.section == "best_worst_month" and r.measure == "best_month"]
+    assert best == [EP.best_worst_month(spark, folder).first().best_month]
+
+
+def test_cleaning_needs_only_its_own_extract(spark):
+    from salesmart.session import scratch_path
+    folder = scratch_path(spark, "one-extract")
+    spark.read.parquet(f"{data_dir('sf0.001')}/ciudades.parquet").write.parquet(f"{folder}/ciudades.parquet")
+    assert EP.clean_cities(spark, folder).count() == EP.clean_cities(spark, data_dir("sf0.001")).count()
+
+
+def test_published_mart_is_opened_not_rebuilt(spark, monkeypatch):
+    from salesmart.plans import mart as M
+    before = M.published_mart(spark, data_dir("sf0.001")).fact.inputFiles()
+    monkeypatch.setattr(M, "build_sales_mart", None)
+    assert M.published_mart(spark, data_dir("sf0.001")).fact.inputFiles() == before

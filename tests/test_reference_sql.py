@@ -52,4 +52,5 @@ def test_every_entry_point_has_reference_or_law_test():
     # These have no single right answer or no SQL form; tests/test_laws.py covers them.
     assert without_sql <= {"approx_amount_quartiles", "approx_band_thresholds",
                            "executive_summary_page", "products_page", "customers_page",
-                           "geography_page", "branches_page", "forecast_page"}
+                           "geography_page", "branches_page", "forecast_page",
+                           "refresh_dashboard"}
