@@ -16,7 +16,7 @@ from salesmart.llm.decontamination import leaked_items
 from salesmart.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from salesmart.llm.near_duplicates import near_duplicate_components
 from salesmart.llm.pieces import encode_documents
-from salesmart.llm.repeats import remove_repeats
+from salesmart.llm.repeats import cut_passages
 from salesmart.llm.scratch import Scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -40,12 +40,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that repeat; drop documents of which nothing is left."""
-    rest = remove_repeats(_carried(docs, "doc_id", "lang", "source")).where("length(kept) > 0")
-    # A cut may split a character, whose remaining bytes go too.
-    text = F.when(F.size("spans") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return (rest.select("doc_id.*", F.coalesce(text, F.col("kept").cast("string")).alias("text"))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS))
+    """Cut passages of over 50 words that repeat; drop documents of which nothing is left."""
+    rest = cut_passages(docs.select("doc_id", "text", "lang", "source")).where(F.col("text").rlike(r"\S"))
+    return rest.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ from salesmart.llm.suffix_array import suffix_array
 BLOCK = 16
 #: Symbols that one suffix array covers, unless a single core has more.
 ARRAY_SYMBOLS = 200_000
+#: Bytes that stand for a word where whole words are compared.
+WORD_BYTES = 8
 
 _KEYS = "id_key bigint, text_key bigint"
 
@@ -247,3 +249,74 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             .select("doc_id", "text", F.coalesce("windows", F.array().cast("array<struct<first:int,last:int,bits:bigint>>")).alias("windows"))
             .mapInArrow(_remover(length), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, "
                         "spans array<struct<start:bigint,end:bigint>>, kept binary, kept_sha256 string"))
+
+
+def _coder(words: int, length: int) -> Callable:
+    """Each text as the hashes of its words, and whether ``length`` of its bytes may hold fewer than ``words``."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in T.text_slices(batch.column(1)):
+                starts, ends, first = T.word_bounds(data, offsets)
+                hashes = T.RollingHash(data).ranges(starts, ends)
+                codes = pa.Array.from_buffers(pa.binary(), len(first) - 1, [
+                    None, pa.py_buffer((first * WORD_BYTES).astype(np.int32)), pa.py_buffer(hashes)])
+                # The longest stretch from just after one word's start to just before the end of a later word.
+                left = np.insert(starts, first[:-1], offsets[:-1] - 1)
+                right = np.insert(ends, first[1:], offsets[1:] + 1)
+                own = first + np.arange(len(first))
+                last = np.repeat(own[1:] - 1, np.diff(own))
+                stretch = right[np.minimum(np.arange(len(left)) + words - 1, last)] - left - 2
+                wide = np.maximum.reduceat(stretch, own[:-1]) >= length
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], codes, pa.array(wide)], ["row", "codes", "wide"])
+    return code
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut runs of words and runs of bytes out of each text."""
+    def spans(lists: pa.ListArray, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bounds = lists.offsets.to_numpy()[rows.start:rows.stop + 1]
+        own = slice(bounds[0], bounds[-1])
+        return (np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)),
+                *(lists.values.field(k).to_numpy()[own] for k in range(2)))
+
+    for batch in batches:
+        for rows, data, offsets in T.text_slices(batch.column(1)):
+            starts, _, first = T.word_bounds(data, offsets)
+            row, low, high = spans(batch.column(2), rows)
+            # Only whole words count; the space after a word goes with it.
+            low, high = first[row] - (-low // WORD_BYTES), first[row] + high // WORD_BYTES
+            row, low, high = (x[low < high] for x in (row, low, high))
+            low, high = starts[low], np.minimum(np.append(starts, len(data))[high], offsets[row + 1])
+            row, start, end = spans(batch.column(3), rows)
+            low, high = np.concatenate([low, start + offsets[row]]), np.concatenate([high, end + offsets[row]])
+            gone = np.cumsum(np.bincount(low, minlength=len(data) + 1) - np.bincount(high, minlength=len(data) + 1))[:-1] > 0
+            # A character goes as a whole.
+            character = np.cumsum((data & 0xC0) != 0x80) - 1
+            stays = (np.bincount(character, weights=gone) == 0)[character] if len(data) else ~gone
+            rest = data[stays].tobytes()
+            ends = np.concatenate([[0], np.cumsum(stays)])[offsets].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[rows], pa.array([rest[a:b].decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())],
+                ["row", "rest"])
+
+
+def cut_passages(docs: DataFrame, words: int = 51, length: int = 400) -> DataFrame:
+    """Cut every passage that repeats and has ``words`` words or ``length`` bytes.
+
+    Words are compared by 64-bit hashes, whatever space lies between them, so a
+    passage counts however short its words are. Strings of ``length`` bytes are
+    searched besides where they may hold fewer words, as in scripts without
+    spaces. Returns the rows of ``docs`` with the rest of their text.
+    """
+    scratch = Scratch(docs.sparkSession, "passages")
+    kind = docs.select(F.struct(*docs.columns).alias("row")).schema["row"].dataType.simpleString()
+    coded = docs.select(F.struct(*docs.columns).alias("row"), "text").mapInArrow(
+        _coder(words, length), f"row {kind}, codes binary, wide boolean")
+    found = scratch.save(
+        remove_repeats(coded.select(F.struct("row", "wide").alias("doc_id"), F.col("codes").alias("text")), words * WORD_BYTES)
+        .select("doc_id.*", F.col("spans").alias("words")), "words")
+    strings = remove_repeats(found.where("wide").select(F.struct("row", "words").alias("doc_id"), "row.text"), length)
+    both = (strings.select("doc_id.row", "doc_id.words", "spans")
+            .union(found.where("not wide").select("row", "words", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
+    rest = both.select("row", "row.text", "words", "spans").mapInArrow(_cut, f"row {kind}, rest string")
+    return rest.select(*(F.col("rest" if c == "text" else f"row.{c}").alias(c) for c in docs.columns))
