@@ -34,9 +34,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicate_components(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each group of near copies; of rows that share an id, the longest text.
+
+    A document without an id is known by its text.
+    """
+    scratch = Scratch(spark, "near-copies")
+    named = docs.withColumn("name", F.col("doc_id"))
+    if not docs.where("doc_id is null").isEmpty():
+        # 126 bits of hashes, above every id.
+        named = docs.withColumn("name", F.expr("""coalesce(cast(doc_id as decimal(38, 0)),
+            (cast(xxhash64(text) & 9223372036854775807 as decimal(19, 0)) + 1) * 9223372036854775808
+            + cast(xxhash64(text, 1) & 9223372036854775807 as decimal(19, 0)))"""))
+    groups = near_duplicate_components(named.select(F.col("name").alias("doc_id"), "text"))
+    kept = scratch.save(groups.where("kept").groupBy(F.col("doc_id").alias("name")).agg(F.count("*").alias("n")), "kept")
+    once = named.join(kept.where("n = 1"), "name", "left_semi").select(*COLUMNS)
+    longest = F.max(F.struct(F.length("text").alias("size"), F.struct(*COLUMNS).alias("row"))).alias("longest")
+    several = named.join(kept.where("n > 1"), "name", "left_semi").groupBy("name").agg(longest)
+    return once.union(several.select("longest.row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,3 +21,14 @@ def test_passages_of_over_50_words_are_cut(spark):
     got = {r.doc_id: r.text for r in P.cut_repeated_passages(spark, table(spark, enumerate(texts)), "").collect()}
     assert got == {0: f"{words(3, 30)} {words(4, 30)}", 1: f"{words(5, 9)}\n", 5: "é", 6: "ü",
                    **{k: texts[k] for k in (2, 3, 4, 8)}}
+
+
+def test_one_row_of_each_near_copy_goes_on(spark):
+    text, unnamed, both = words(11, 200), words(12, 200), words(13, 200)
+    rows = [(1, text), (1, text), (2, text + " end"), (None, unnamed), (None, unnamed), (None, words(14, 200)),
+            (3, both), (None, both), (4, words(15, 200)), (4, words(15, 150))]
+    kept = P.keep_one_near_copy(spark, table(spark, rows), "")
+    expected = sorted([(1, text), (3, both), (4, words(15, 200)), (None, unnamed), (None, words(14, 200))], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected
+    rest = P.cut_repeated_passages(spark, kept, "")
+    assert sorted(((r.doc_id, r.text) for r in rest.collect()), key=str) == expected
