@@ -96,15 +96,20 @@ def mixture(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     likelihood = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -200.0))
     shares, _ = _shares(likelihood, first)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    best, chosen = np.full(len(first), -np.inf), shares
-    for size in range(1, min(3, scores.shape[1]) + 1):
-        kept = np.where(rank < size, shares, 0) + np.where(rank < size, 1e-12, 0)
+    best, chosen = np.full(len(first), -np.inf), shares.copy()
+    for size in range(1, scores.shape[1] + 1):
+        # No likelihood exceeds 1, so a larger set can only win while its penalty alone is smaller.
+        open_ = best < -size * np.log(n + 1.0)
+        if not open_.any():
+            break
+        of, own = n[open_], likelihood[np.repeat(open_, n)]
+        kept = np.where(rank[open_] < size, shares[open_] + 1e-12, 0)
         kept /= kept.sum(axis=1, keepdims=True)
-        fit = np.log(np.maximum((likelihood * np.repeat(kept, n, axis=0)).sum(axis=1), 1e-300))
-        value = np.add.reduceat(fit, first) - size * np.log(n + 1.0)
-        better = value > best
-        best = np.where(better, value, best)
-        chosen = np.where(better[:, None], kept, chosen)
+        fit = np.log(np.maximum((own * np.repeat(kept, of, axis=0)).sum(axis=1), 1e-300))
+        value = np.add.reduceat(fit, np.cumsum(of) - of) - size * np.log(of + 1.0)
+        better = np.flatnonzero(open_)[value > best[open_]]
+        chosen[better] = kept[value > best[open_]]
+        best[open_] = np.maximum(best[open_], value)
     return chosen
 
 

@@ -112,6 +112,19 @@ def test_languages_and_mixtures(spark):
     assert fit_languages(table(spark, [])).languages == []
 
 
+def test_all_languages_of_a_text_are_found(spark):
+    rng = np.random.default_rng(6)
+    sounds = {"aa": ["ba", "lo", "mi"], "bb": ["krz", "sch", "wit"], "cc": ["ñe", "óu", "éi"], "dd": ["hu", "gy", "xa"],
+              "ee": ["pfe", "qua", "dzo"]}
+    def say(lang, n):
+        return " ".join("".join(rng.choice(sounds[lang], 3)) for _ in range(n))
+    model = fit_languages(table(spark, [say(x, 300) for x in sounds], list(sounds)))
+    texts = [" ".join(say(x, 100) for x in list(sounds)[:n]) for n in (4, 5)]
+    four, five = identify_languages(table(spark, texts), model).orderBy("doc_id").collect()
+    assert set(four.shares) == {"aa", "bb", "cc", "dd"} and set(five.shares) == set(sounds)
+    assert max(four.shares.values()) < 0.35 and abs(sum(four.shares.values()) - 1) < 1e-6
+
+
 def test_quality_on_held_out_texts(spark):
     # Invented junk: every word ends in symbols, or one word repeats.
     rng = np.random.default_rng(5)
