@@ -17,6 +17,7 @@ from salesmart.llm.sharding import assign_shards
 from salesmart.llm.token_ledger import TokenLedger
 
 SCHEMA = "doc_id bigint, text string, lang string, score double, slot string"
+LONG = "A sentence of the article, long enough to count as content."
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
 
@@ -172,6 +173,16 @@ def test_ledger_counts_each_batch_once(spark, tmp_path):
     ("<nav><a>Home</a></nav><article><h1>T</h1><p>One <b>b</b>old<br>line.<p>Two.</article><footer>f</footer>", "T One bold line. Two."),
     ("<body><div class='sidebar'>Links</div><main><p>" + "Long text. " * 9 + "</p><p>End</p></main><div id=comments>Nice</div></body>",
      "Long text. " * 9 + "End"),
+    # Content in sibling elements, with and without marked articles.
+    (f"<body><ul><li><a>x</a><li><a>y</a></ul><div><section><p>{LONG}</p><p>{LONG}</p></section><div><p>{LONG}</p></div></div></body>",
+     f"{LONG} {LONG} {LONG}"),
+    (f"<div><article><p>One. {LONG}</p></article><article><p>Two.</p></article></div><p>Imprint</p>", f"One. {LONG} Two."),
+    # Wrappers of the whole page, with real boilerplate inside.
+    (f"<div class='layout has-sidebar'><div class=related><article>Ad</article></div><article><p>{LONG}</p></article>"
+     f"<div class=sidebar>Links</div></div>", LONG),
+    (f"<form><div class='page with-menu'><p>{LONG}</p><div class=share>Share</div></div></form>", LONG),
+    (f"<article><p>{LONG}</p></article><div id=comments><article>Nice</article></div>", LONG),
+    (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
     ("<article><p>Text<script>var t='</p>';</script> goes on</p><form><input>Mail</form></article>", "Text goes on"),
 ])
 def test_main_text(html, text):
