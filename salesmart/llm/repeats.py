@@ -12,7 +12,9 @@ search narrows in three steps, each exact:
    A block is then a short string: the bytes left of the core, the core as one
    symbol, and the bytes right of it. Equal blocks are counted first.
 3. Blocks that share a core but differ are put through a suffix array, in which
-   equal windows are neighbours.
+   equal windows are neighbours. A core that very many blocks share would fill
+   one array; its windows are counted instead, each under its place and the
+   bytes beside the core, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ from salesmart.llm.suffix_array import suffix_array
 
 #: Windows in a block; each is as many symbols long, the core being one of them.
 BLOCK = 16
-#: Symbols that one suffix array covers, unless a single core has more.
+#: Symbols that one suffix array covers, up to those of one more core.
 ARRAY_SYMBOLS = 200_000
+#: Blocks of one core that a suffix array takes.
+CORE_BLOCKS = 1000
 #: Bytes that stand for a word where whole words are compared.
 WORD_BYTES = 8
 
@@ -178,6 +182,21 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from decide(pa.Table.from_batches(held))
 
 
+def _counted_windows(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each distinct block, a bit for each of its windows that occurs twice, by counting windows."""
+    # Window k of a block has the last bytes of ``before`` from k on and as many of ``after`` as fill it up.
+    windows = blocks.select("*", F.posexplode(F.expr(
+        f"""transform(sequence(0, length(before) + length(after) + 1 - {BLOCK}), k -> struct(
+            length(before) - k as place,
+            concat(substring(before, k + 1), substring(after, 1, {BLOCK - 1} - length(before) + k)) as beside))""")).alias("k", "window"))
+    windows = windows.select("core", "before", "after", "times", "k", "window.*")
+    name = ["core", "place", "beside"]
+    # Written, so that Spark can broadcast them or split a frequent window's blocks over many tasks.
+    twice = scratch.save(windows.groupBy(name).agg(F.sum("times").alias("n")).where("n > 1").select(name), "twice")
+    return (windows.join(twice, name).groupBy("core", "before", "after")
+            .agg(F.bit_or(F.expr("shiftleft(1L, k)")).alias("windows")))
+
+
 def _remover(length: int) -> Callable:
     """Cut the repeated windows out of each text."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +257,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         texts.join(contested, keys).select(*keys, "text", "cells").mapInArrow(
             _blocks(length), f"{_KEYS}, core bigint, before binary, after binary, first int"), "blocks")
     parts = ["core", "before", "after"]
-    distinct = blocks.groupBy(parts).agg(F.count("*").alias("times"))
-    repeated = (distinct.repartition("core").sortWithinPartitions("core")
+    frequent = scratch.save(blocks.groupBy("core").count().where(F.col("count") > CORE_BLOCKS).select("core"), "frequent")
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy(parts).agg(F.count("*").alias("times"))
+
+    repeated = (distinct(blocks.join(frequent, "core", "left_anti")).repartition("core").sortWithinPartitions("core")
                 .mapInArrow(_judge, "core bigint, before binary, after binary, windows bigint"))
+    if not frequent.isEmpty():
+        repeated = repeated.union(_counted_windows(distinct(blocks.join(frequent, "core", "left_semi")), scratch))
     # A row of removed windows is a whole cell (no bits) or the marked windows from a block's first on.
     removed = (found.where("equal").select(*keys, "first", "last", F.lit(0).cast("bigint").alias("bits"))
                .union(blocks.join(repeated, parts).select(*keys, "first", F.col("first").alias("last"), "windows"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import repeats
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.suffix_array import suffix_array
 
@@ -48,6 +49,30 @@ def test_matches_every_window(spark):
         assert len(gone) + len(r.kept) == r.n_bytes
 
 
+def test_frequent_passage_stays_out_of_the_suffix_arrays(spark, monkeypatch):
+    # The passage's surroundings differ from text to text, some by a few bytes only.
+    shared = words(20, 40)
+    texts = [words(k % 7, 9)[:30 + k % 3] + shared + words(k % 5 + 30, 9) for k in range(60)] + [words(50, 60), words(50, 60)[9:]]
+    sizes = spark.sparkContext.accumulator(0)
+    judge = repeats._judge
+
+    def counting(batches):
+        for batch in batches:
+            sizes.add(batch.num_rows)
+            yield from judge(iter([batch]))
+
+    monkeypatch.setattr(repeats, "_judge", counting)
+    rows = [(i, t, "x", 1) for i, t in enumerate(texts)]
+    found = {}
+    for limit in (10, 1000):
+        monkeypatch.setattr(repeats, "CORE_BLOCKS", limit)
+        before = sizes.value
+        got = remove_repeats(spark.createDataFrame(rows, SCHEMA), LENGTH).orderBy("doc_id").collect()
+        found[limit] = sizes.value - before
+        assert [(r.n_bytes, len(r.spans), r.kept_sha256) for r in got] == by_force(texts, LENGTH)
+    assert found[10] < found[1000] / 2
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = words(9, 50)
     rows = [(1, text, None, None), (1, text, None, None), (None, words(10, 50), None, None)]
