@@ -1,13 +1,14 @@
 """Encoding with a SentencePiece merge vocabulary, with seeded merge dropout.
 
 Characters are merged into pieces in the order of the vocabulary's scores. A
-keyed hash skips a share of the candidate merges, so other seeds, and different
-documents, cut the same word in different ways. Decoding restores the text
+keyed hash skips a share of the candidate merges, so other seeds, and every
+occurrence of a word, may cut it in different ways. Decoding restores the text
 exactly. Without dropout the pieces are those that the vocabulary's own library
 gives.
 
 Many words are encoded at once: each step takes the best remaining candidate of
-every word. Very long words go through an agenda one by one.
+every word. Very long words go through an agenda one by one. Occurrences of a
+short word share an encoding if the same of its possible merges are skipped.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ SPACE = 0x2581
 LITERAL = 0xDFFF
 #: Longest word, in characters, that is encoded together with others.
 TOGETHER = 40
-#: Ways in which documents may cut the same word under one seed.
-VARIANTS = 8
+#: Longest word, in characters, whose possible merges have a bit each in 64.
+SHORT = 7
+#: The bit of the merge of start..middle with middle..end.
+BITS = np.zeros((SHORT + 1,) * 3, np.uint64)
+for _bit, (_start, _middle, _end) in enumerate(combinations(range(SHORT + 1), 3)):
+    BITS[_start, _middle, _end] = _bit
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -111,6 +117,36 @@ def _skipped(key: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.nda
     return (T.mix(key ^ place * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 < dropout
 
 
+def _skipped_bits(key: np.ndarray, dropout: float) -> np.ndarray:
+    """64 bits for each key, each set with a chance of ``dropout``."""
+    share = round(dropout * 2**24)
+    out = np.full(len(key), 2**64 - 1 if share >= 2**24 else 0, np.uint64)
+    # From the last binary digit on, "or" with a random bit halves the chance and adds a half; "and" halves it.
+    for digit in range(24 if 0 < share < 2**24 else 0):
+        if share >> digit & 1:
+            out |= T.mix(key + np.uint64((digit + 1) * T.BASE % 2**64))
+        elif share & ((1 << digit) - 1):
+            out &= T.mix(key + np.uint64((digit + 1) * T.BASE % 2**64))
+    return out
+
+
+def _possible_bits(model: PieceModel, words: np.ndarray) -> np.ndarray:
+    """The bits of all merges that may come up in each short word, one per row, padded with -1."""
+    width = words.shape[1]
+    out = np.zeros(len(words), np.uint64)
+    parts = {(k, k + 1): words[:, k] for k in range(width)}
+    for size in range(2, width + 1):
+        for start in range(width - size + 1):
+            end = start + size
+            whole = np.full(len(words), -1, np.int64)
+            for middle in range(start + 1, end):
+                into = model.merge(parts[start, middle], parts[middle, end])
+                out |= (into >= 0).astype(np.uint64) << BITS[start, middle, end]
+                whole = np.maximum(whole, into)
+            parts[start, end] = whole
+    return out
+
+
 def encode_word(model: PieceModel, codes: list[int], key: int, dropout: float) -> list[int]:
     """Merge one word with an agenda of candidates."""
     n = len(codes)
@@ -140,8 +176,12 @@ def encode_word(model: PieceModel, codes: list[int], key: int, dropout: float) -
 
 
 def _encode_together(model: PieceModel, symbols: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
-    """Merge many words, one per row, padded with -1; gives rows of ids padded with -1."""
+    """Merge many words, one per row, padded with -1; gives rows of ids padded with -1.
+
+    ``keys`` has the skipped merges' bits if no word is longer than ``SHORT``.
+    """
     n, width = symbols.shape
+    short = width <= SHORT
     starts = np.tile(np.arange(width + 1), (n, 1))
     out = np.full((n, width), -1, np.int64)
     rows = np.arange(n)
@@ -151,7 +191,8 @@ def _encode_together(model: PieceModel, symbols: np.ndarray, keys: np.ndarray, d
         into = model.merge(left, right)
         rank = np.where(into >= 0, model.rank[into], _NEVER)
         if dropout:
-            rank[_skipped(key, start, middle, end, dropout)] = _NEVER
+            rank[(key >> BITS[start, middle, end] & np.uint64(1)) > 0 if short
+                 else _skipped(key, start, middle, end, dropout)] = _NEVER
         return rank
 
     if width > 1:
@@ -224,9 +265,23 @@ def encode(model: PieceModel, data: np.ndarray, offsets: np.ndarray, seeds: np.n
     row = np.searchsorted(row_start, first, side="right") - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
         T.mix(codes.astype(np.uint64)) * T.powers(T.BASE, len(codes)))])
-    key = T.mix((sums[first + count] - sums[first]) * T.powers(T.INVERSE, len(codes) + 1)[first] + seeds[row])
-    _, one, which = np.unique(key, return_index=True, return_inverse=True)
+    key = T.mix((sums[first + count] - sums[first]) * T.powers(T.INVERSE, len(codes) + 1)[first])
     symbols = model.characters[codes]
+
+    def table(place: np.ndarray, length: np.ndarray, width: int) -> np.ndarray:
+        at = np.minimum(place[:, None] + np.arange(width), len(symbols) - 1)
+        return np.where(np.arange(width) < length[:, None], symbols[at], -1)
+
+    draws = np.zeros(len(key), np.uint64)
+    if dropout:
+        draws = T.mix(seeds[row] + T.mix((first - row_start[row] + 1).astype(np.uint64)))
+        draws[count == 1] = 0
+        short = np.flatnonzero((count > 1) & (count <= SHORT))
+        _, one, which = np.unique(key[short], return_index=True, return_inverse=True)
+        possible = _possible_bits(model, table(first[short[one]], count[short[one]], SHORT))
+        draws[short] = _skipped_bits(draws[short], dropout) & possible[which.ravel()]
+        key = T.mix(key + T.mix(draws))
+    _, one, which = np.unique(key, return_index=True, return_inverse=True)
     found: list[np.ndarray] = []
     order: list[np.ndarray] = []
     sizes: list[np.ndarray] = []
@@ -234,15 +289,13 @@ def encode(model: PieceModel, data: np.ndarray, offsets: np.ndarray, seeds: np.n
     for low, high in ((1, 1), (2, 4), (5, 7), (8, 10), (11, 14), (15, 20), (21, TOGETHER)):
         own = np.flatnonzero((length >= low) & (length <= high))
         if len(own):
-            place = first[one[own]][:, None] + np.arange(high)
-            words = np.where(np.arange(high) < length[own][:, None], symbols[np.minimum(place, len(symbols) - 1)], -1)
-            ids = _encode_together(model, words, key[one[own]], dropout)
+            ids = _encode_together(model, table(first[one[own]], length[own], high), draws[one[own]], dropout)
             found.append(ids[ids >= 0])
             sizes.append((ids >= 0).sum(axis=1))
             order.append(own)
     for k in np.flatnonzero(length > TOGETHER):
         at = first[one[k]]
-        ids = encode_word(model, symbols[at:at + length[k]].tolist(), int(key[one[k]]), dropout)
+        ids = encode_word(model, symbols[at:at + length[k]].tolist(), int(draws[one[k]]), dropout)
         found.append(np.array(ids))
         sizes.append(np.array([len(ids)]))
         order.append(np.array([k]))
@@ -293,8 +346,8 @@ def _encoder(data: bytes, seed: int, dropout: float) -> Callable:
         model = _model(data)
         for batch in batches:
             for rows, text, offsets in T.text_slices(batch.column(1), 2 * T.SLICE_BYTES):
-                variant = batch.column(2)[rows].to_numpy().view(np.uint64) % np.uint64(VARIANTS)
-                ids, first = encode(model, text, offsets, T.mix(variant + np.uint64(seed * VARIANTS + 1)), dropout)
+                seeds = T.mix(batch.column(2)[rows].to_numpy().view(np.uint64) + T.mix(np.array([seed + 1]).astype(np.uint64)))
+                ids, first = encode(model, text, offsets, seeds, dropout)
                 back, ends = decode(model, ids, first)
                 # Equal bytes at equal offsets; a difference marks the rows from there on.
                 same = np.diff(ends) == np.diff(offsets)
@@ -318,5 +371,5 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = 0, dropout: f
     with open(model_file, "rb") as file:
         data = file.read()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("variant")).mapInArrow(
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_key")).mapInArrow(
         _encoder(data, seed, dropout), f"doc_id {kind}, pieces array<int>, n_pieces bigint, lossless boolean")

@@ -11,7 +11,7 @@ from salesmart.llm import fingerprints as I
 from salesmart.llm.decontamination import best_match, leaked_items, plain
 from salesmart.llm.html_text import main_blocks
 from salesmart.llm.languages import fit_languages, identify_languages
-from salesmart.llm.pieces import encode_documents
+from salesmart.llm.pieces import _skipped_bits, encode_documents
 from salesmart.llm.quality import fit_quality, score_quality
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.token_ledger import TokenLedger
@@ -152,6 +152,30 @@ def test_pieces_restore_every_text(spark):
     assert one == again and one[7].pieces != two[7].pieces and one[7].n_pieces > exact[7].n_pieces
 
 
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary file")
+def test_every_occurrence_is_cut_anew(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=VOCABULARY)
+    for word in ("plain", "international"):
+        rows = encode_documents(table(spark, [" ".join([word] * 500)] * 40), VOCABULARY, dropout=0.3).collect()
+        ways, within = set(), []
+        for r in rows:
+            cuts, start = [], 0
+            for k, name in enumerate(map(library.id_to_piece, r.pieces)):
+                if name.startswith("▁") and k:
+                    cuts.append(tuple(r.pieces[start:k]))
+                    start = k
+            ways |= set(cuts)
+            within.append(len(set(cuts)))
+        assert len(ways) > 8 and min(within) > 3 and all(r.lossless for r in rows)
+
+
+def test_skipped_merges_have_the_given_chance():
+    keys = np.arange(20_000, dtype=np.uint64)
+    for chance in (0.0, 0.1, 0.5, 0.75, 1.0):
+        bits = np.unpackbits(_skipped_bits(keys, chance).view(np.uint8)).mean()
+        assert abs(bits - chance) < 0.003
+
+
 def test_ledger_counts_each_batch_once(spark, tmp_path):
     # A made-up vocabulary of single bytes: a text has as many tokens as bytes.
     ranks = tmp_path / "bytes.tiktoken"
