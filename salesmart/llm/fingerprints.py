@@ -80,6 +80,17 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(F.greatest(*shares))
 
 
+def id_ranges(docs: DataFrame, parts: int) -> Column:
+    """A number for each row's range of doc_id, in order; about ``parts`` ranges with equally many rows.
+
+    Rows without an id come first, in ranges of their own.
+    """
+    bounds = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], max(10_000, 20 * parts))).first()[0]
+    held = F.split(F.lit(",".join(map(str, sorted(set(bounds or [0]))))), ",").cast("array<bigint>")
+    return F.when(F.col("doc_id").isNull(), -1 - F.pmod(F.xxhash64(*docs.columns), F.lit(parts))).otherwise(
+        F.size(F.filter(held, lambda bound: bound < F.col("doc_id"))))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add next_<column> from the row with the next larger doc_id; the last row's next is the first.
 
@@ -87,9 +98,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     them all; only each range's first row is handed to the range before.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0)) // parts + 1)
-    dealt = docs.withColumn("_range", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
+    dealt = docs.withColumn("_range", id_ranges(docs, parts))
     order = Window.partitionBy("_range").orderBy("doc_id")
     whole = F.struct(*columns)
     ordered = dealt.withColumn("_next", F.lead(whole).over(order)).withColumn("_place", F.row_number().over(order))

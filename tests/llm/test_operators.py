@@ -70,6 +70,16 @@ def test_next_row_wraps_around(spark):
     assert I.with_next(spark.createDataFrame([], "doc_id bigint, text string"), ["text"]).count() == 0
 
 
+def test_an_outlying_id_leaves_the_ranges_even(spark):
+    ids = [*range(800), 9 * 10**18, *[None] * 80]
+    docs = spark.createDataFrame([(i, f"t{k}") for k, i in enumerate(ids)], "doc_id bigint, text string")
+    sizes = [r["count"] for r in docs.groupBy(I.id_ranges(docs, 8)).count().collect()]
+    assert max(sizes) < 150 and sum(sizes) == len(ids)
+    got = {r.text: r.next_text for r in I.with_next(docs, ["text"]).collect()}
+    assert len(got) == len(set(got.values())) == len(ids)
+    assert all(got[f"t{k}"] == f"t{k + 1}" for k in range(800))
+
+
 def least_edits(item, text):
     """Edit distance of the item to the nearest part of the text, by the full table."""
     row = [0] * (len(text) + 1)
