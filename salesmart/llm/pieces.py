@@ -345,7 +345,7 @@ def _encoder(data: bytes, seed: int, dropout: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(data)
         for batch in batches:
-            for rows, text, offsets in T.text_slices(batch.column(1), 2 * T.SLICE_BYTES):
+            for rows, text, offsets in T.text_slices(batch.column(1)):
                 seeds = T.mix(batch.column(2)[rows].to_numpy().view(np.uint64) + T.mix(np.array([seed + 1]).astype(np.uint64)))
                 ids, first = encode(model, text, offsets, seeds, dropout)
                 back, ends = decode(model, ids, first)

@@ -280,7 +280,7 @@ def _coder(words: int, length: int) -> Callable:
     """Each text as the hashes of its words, and whether ``length`` of its bytes may hold fewer than ``words``."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in T.text_slices(batch.column(1)):
+            for rows, data, offsets in T.text_slices(batch.column(0).field("text")):
                 starts, ends, first = T.word_bounds(data, offsets)
                 hashes = T.RollingHash(data).ranges(starts, ends)
                 codes = pa.Array.from_buffers(pa.binary(), len(first) - 1, [
@@ -305,14 +305,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 *(lists.values.field(k).to_numpy()[own] for k in range(2)))
 
     for batch in batches:
-        for rows, data, offsets in T.text_slices(batch.column(1)):
+        for rows, data, offsets in T.text_slices(batch.column(0).field("text")):
             starts, _, first = T.word_bounds(data, offsets)
-            row, low, high = spans(batch.column(2), rows)
+            row, low, high = spans(batch.column(1), rows)
             # Only whole words count; the space after a word goes with it.
             low, high = first[row] - (-low // WORD_BYTES), first[row] + high // WORD_BYTES
             row, low, high = (x[low < high] for x in (row, low, high))
             low, high = starts[low], np.minimum(np.append(starts, len(data))[high], offsets[row + 1])
-            row, start, end = spans(batch.column(3), rows)
+            row, start, end = spans(batch.column(2), rows)
             low, high = np.concatenate([low, start + offsets[row]]), np.concatenate([high, end + offsets[row]])
             gone = np.cumsum(np.bincount(low, minlength=len(data) + 1) - np.bincount(high, minlength=len(data) + 1))[:-1] > 0
             # A character goes as a whole.
@@ -335,7 +335,7 @@ def cut_passages(docs: DataFrame, words: int = 51, length: int = 400) -> DataFra
     """
     scratch = Scratch(docs.sparkSession, "passages")
     kind = docs.select(F.struct(*docs.columns).alias("row")).schema["row"].dataType.simpleString()
-    coded = docs.select(F.struct(*docs.columns).alias("row"), "text").mapInArrow(
+    coded = docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(
         _coder(words, length), f"row {kind}, codes binary, wide boolean")
     found = scratch.save(
         remove_repeats(coded.select(F.struct("row", "wide").alias("doc_id"), F.col("codes").alias("text")), words * WORD_BYTES)
@@ -343,5 +343,5 @@ def cut_passages(docs: DataFrame, words: int = 51, length: int = 400) -> DataFra
     strings = remove_repeats(found.where("wide").select(F.struct("row", "words").alias("doc_id"), "row.text"), length)
     both = (strings.select("doc_id.row", "doc_id.words", "spans")
             .union(found.where("not wide").select("row", "words", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
-    rest = both.select("row", "row.text", "words", "spans").mapInArrow(_cut, f"row {kind}, rest string")
+    rest = both.mapInArrow(_cut, f"row {kind}, rest string")
     return rest.select(*(F.col("rest" if c == "text" else f"row.{c}").alias(c) for c in docs.columns))
