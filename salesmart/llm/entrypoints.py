@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import fingerprints as I
 from salesmart.llm.decontamination import leaked_items
+from salesmart.llm.divergence import source_divergence as divergence
 from salesmart.llm.html_text import extract_main_text
 from salesmart.llm.languages import fit_languages, identify_languages
+from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_components
 from salesmart.llm.pieces import encode_documents
 from salesmart.llm.quality import fit_quality, score_quality
@@ -23,6 +25,9 @@ from salesmart.llm.sharding import assign_shards
 
 SHARDS = 40
 GOOD_QUALITY = 0.3
+#: Weights of the sources in a mix, in the order of their names and repeating, and the mix's size.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
 PIECE_FILE = "piece_bpe_32k.model"
 
 
@@ -101,3 +106,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, up to small edits."""
     return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart."""
+    return divergence(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of half again the corpus takes, none more than twice."""
+    mixed = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"), SOURCE_WEIGHTS, MIX_SHARE, shards=SHARDS)
+    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
