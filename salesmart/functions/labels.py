@@ -58,7 +58,10 @@ def count_label(value: Column) -> Column:
 
 def short_percent_label(fraction: Column) -> Column:
     """fraction x 100 rounded to two decimals in shortest form with at least
-    one decimal, then '%' ('12.5%', '5.0%'); null reads 'nan%'."""
-    text = fixed(fraction * 100, 2)
+    one decimal, then '%' ('12.5%', '5.0%'); null reads 'nan%'.
+
+    The products are doubles, rounded as whole hundredths with ties to even.
+    """
+    text = fixed(F.rint(fraction * 100 * 100) / 100, 2)
     short = F.regexp_replace(text, r"(\.\d)0$", "$1")
     return F.coalesce(F.concat(short, F.lit("%")), F.lit("nan%"))

@@ -57,9 +57,9 @@ def is_complete_sale(c=F.col) -> Column:
     return c("customer_id").isNotNull() & c("sale_date").isNotNull() & c("amount").isNotNull()
 
 
-def prepare_sales(sales: DataFrame) -> DataFrame:
-    """The sales extract with null tokens mapped and text repaired."""
-    return prepare_text(sales.select(*SOURCE_SCHEMAS[SALES]), TEXT_COLUMNS[SALES])
+def prepare_sales(sales: DataFrame, keep: list[str] = []) -> DataFrame:
+    """The sales extract with null tokens mapped and text repaired, and the columns ``keep``."""
+    return prepare_text(sales.select(*SOURCE_SCHEMAS[SALES], *keep), TEXT_COLUMNS[SALES])
 
 
 def clean_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def clean_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> D
     return typed.withColumn("product", apply_known_fixes(F.col("product")))
 
 
-def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -> DataFrame:
+def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None, **more: Column) -> DataFrame:
     """Every sales line that cleaning drops, with the first reason that applies.
 
     A line is a duplicate when an earlier line (or an earlier copy of the same
@@ -87,6 +87,7 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
     A grouped minimum finds each sale's first line, and exact copies of a line
     are counted; both are combined map-side. They meet on the line number too,
     so thousands of equal lines under different numbers spread over all tasks.
+    ``more`` names further columns, computed from the source fields.
     """
     if prepared is None:
         prepared = prepare_sales(sales)
@@ -103,7 +104,7 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
         F.col("nro_linea").alias("line_no"), F.col("lote").alias("loaded_at"), "__copies",
         F.col("__is_first").isNotNull().alias("__first"), F.col("id_cliente"),
         parse_day_first_date(F.col("fecha")).alias("__date"),
-        parse_number(F.col("monto")).alias("__amount"))
+        parse_number(F.col("monto")).alias("__amount"), *[c.alias(name) for name, c in more.items()])
     missing = (F.when(F.col("id_cliente").isNull(), F.lit(REASON_MISSING_CUSTOMER))
                .when(F.col("__date").isNull(), F.lit(REASON_MISSING_DATE))
                .when(F.col("__amount").isNull(), F.lit(REASON_MISSING_AMOUNT)))
@@ -115,24 +116,31 @@ def rejected_sales(sales: DataFrame | None, prepared: DataFrame | None = None) -
         F.concat(F.when(missing.isNotNull(), F.array(missing)).otherwise(F.array()),
                  F.array_repeat(F.lit(REASON_DUPLICATE), (F.col("__copies") - 1).cast("int"))),
     ).otherwise(F.array_repeat(F.lit(REASON_DUPLICATE), F.col("__copies").cast("int")))
-    return lines.select("line_no", "loaded_at", F.explode(reasons).alias("reason"))
+    return lines.select("line_no", "loaded_at", F.explode(reasons).alias("reason"), *more)
 
 
-def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The sales lines with the fields of their newest correction, nulls included.
+def newest_corrections(corrections: DataFrame) -> DataFrame:
+    """The newest correction of each line (linea_corregida) as the struct ``fixed`` of its fields.
 
-    A correction names its line in ``linea_corregida``; the latest landing
-    counts, then the largest line number. Corrections of unknown lines have no
-    effect, and applying the same ones again changes nothing.
+    The latest landing counts, then the largest line number.
     """
     types = SOURCE_SCHEMAS[SALES]
     fields = F.struct(*[F.col(c).cast(types[c]).alias(c) for c in SALE_FIELDS])
-    newest = (corrections.groupBy(F.col("linea_corregida").alias("__line"))
-              .agg(F.max_by(fields, F.struct("lote", "nro_linea")).alias("__new")))
-    joined = sales.join(newest, sales["nro_linea"] == newest["__line"], "left")
+    return corrections.where(F.col("linea_corregida").isNotNull()).groupBy("linea_corregida").agg(
+        F.max_by(fields, F.struct("lote", "nro_linea")).alias("fixed"))
+
+
+def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sales lines with the fields of their newest correction, nulls included.
+
+    A correction names its line in ``linea_corregida``. Corrections of unknown
+    lines have no effect, and applying the same ones again changes nothing.
+    """
+    newest = newest_corrections(corrections)
+    joined = sales.join(newest, sales["nro_linea"] == newest["linea_corregida"], "left")
     return joined.select(*[
-        F.when(F.col("__line").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c)
-        if c in SALE_FIELDS else F.col(c) for c in types])
+        F.when(F.col("linea_corregida").isNotNull(), F.col(f"fixed.{c}")).otherwise(F.col(c)).alias(c)
+        if c in SALE_FIELDS else F.col(c) for c in SOURCE_SCHEMAS[SALES]])
 
 
 def double_counted_sales(clean: DataFrame) -> DataFrame:

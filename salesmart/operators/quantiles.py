@@ -20,12 +20,19 @@ Every step returns DataFrames; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 _BRACKET_ERRORS = 3.0
 _BUCKETS = 1024
+#: Value cells per factor of e; a cell is about 0.1 % wide.
+CELLS = 1024
+
+
+def value_cell(value: Column) -> Column:
+    """A whole number that never falls when the value rises: some thousands for any amounts."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS)
 
 
 def approx_quantiles(df: DataFrame, column: str, probs=(0.25, 0.75),

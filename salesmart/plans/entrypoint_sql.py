@@ -308,7 +308,7 @@ def _money(v: str) -> str:
 
 
 def _short_pct(v: str) -> str:
-    return (f"COALESCE(regexp_replace(format('{{:.2f}}', {v} * 100), '(\\.\\d)0$', '\\1') "
+    return (f"COALESCE(regexp_replace(format('{{:.2f}}', round_even({v} * 100 * 100, 0) / 100), '(\\.\\d)0$', '\\1') "
             f"|| '%', 'nan%')")
 
 
@@ -332,7 +332,8 @@ BRANCH_SCORECARD_SQL = _sql(
     "SELECT CAST(row_number() OVER (ORDER BY profit DESC, branch, manager) AS INTEGER) AS rank, "
     "branch, manager, profit, amount, sales, rate, "
     f"{_short_pct('rate')} AS rate_label FROM (SELECT branch, manager, {_PROFIT}, "
-    "COALESCE(sum(amount), 0) AS amount, count(*) AS sales, avg(rate) AS rate FROM f "
+    "COALESCE(sum(amount), 0) AS amount, count(*) AS sales, "
+    "CAST(sum(CAST(rate AS DECIMAL(28, 10))) AS DOUBLE) / count(rate) AS rate FROM f "
     "WHERE branch IS NOT NULL AND manager IS NOT NULL GROUP BY branch, manager)")
 FORECAST_LABELS_SQL = _sql(
     f"SELECT {_billions('(SELECT avg(profit) FROM recent)')} AS ma_label, "
@@ -415,3 +416,62 @@ FORECAST_BACKTEST_SQL = _sql(
     "WINDOW o AS (ORDER BY week_start)) WHERE a IS NOT NULL AND b IS NOT NULL "
     "WINDOW past AS (ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) "
     "WHERE earlier >= 4)")
+
+# The fact as known at the end of June 2024: later landings don't exist yet.
+SALES_MART_AS_OF_SQL = (
+    "WITH known AS (SELECT * FROM correcciones WHERE lote <= TIMESTAMP '2024-06-30 23:59:59'), "
+    "landed AS (SELECT * FROM ventas WHERE lote <= TIMESTAMP '2024-06-30 23:59:59'), "
+    + APPLY_SALE_CORRECTIONS_SQL.removeprefix("WITH ").replace("FROM correcciones", "FROM known")
+    .replace("FROM ventas v", "FROM landed v"))
+
+_COMPARED = ["loaded_at", "customer_id", "sale_date", "product", "amount", "profit", "rate", "branch_id",
+             "segment", "strategic", "city_id", "city", "department", "region", "branch", "manager",
+             "product_type", "amount_band", "year", "month", "quarter", "week"]
+_DIFFERING = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)
+MART_CHANGES_SQL = (
+    f"WITH old_fact AS ({FACT_SQL}), new_fact AS ({APPLY_SALE_CORRECTIONS_SQL}) "
+    "SELECT line_no, change, CASE WHEN change = 'changed' THEN columns ELSE [] END AS changed_columns, "
+    "profit_before, profit_after FROM (SELECT COALESCE(o.line_no, n.line_no) AS line_no, "
+    "CASE WHEN n.line_no IS NULL THEN 'removed' WHEN o.line_no IS NULL THEN 'added' ELSE 'changed' END AS change, "
+    f"list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) AS columns, o.profit AS profit_before, "
+    "n.profit AS profit_after FROM old_fact o FULL JOIN new_fact n ON o.line_no = n.line_no) WHERE len(columns) > 0")
+
+BUILD_REPORT_CUBE_SQL = _sql(
+    "SELECT year, month, region, segment, product_type, count(*) AS sales, COALESCE(sum(profit), 0) AS profit, "
+    "COALESCE(sum(amount), 0) AS amount, count(rate) AS rated_sales, COALESCE(sum(rate), 0) AS rate_sum, "
+    "CAST(COALESCE(sum(strategic), 0) AS BIGINT) AS strategic_sales FROM f "
+    "GROUP BY CUBE (year, month, region, segment, product_type)")
+# Exact; the stored sketches come within a few percent.
+CUSTOMERS_BY_FILTER_SQL = _sql(
+    "SELECT year, region, segment, product_type, count(DISTINCT customer_id) AS customers, "
+    "count(DISTINCT CASE WHEN strategic = 1 THEN customer_id END) AS strategic_customers FROM f "
+    "GROUP BY CUBE (year, region, segment, product_type)")
+
+CUSTOMER_ACTIVITY_SQL = _sql(
+    "SELECT DISTINCT customer_id, sale_date, count(*) OVER now AS sales, COALESCE(sum(amount) OVER now, 0) AS amount, "
+    "COALESCE(sum(profit) OVER now, 0) AS profit, count(*) OVER past AS previous_sales, "
+    "COALESCE(sum(amount) OVER past, 0) AS previous_amount FROM clean_sales WINDOW "
+    "now AS (PARTITION BY customer_id ORDER BY sale_date RANGE BETWEEN INTERVAL 89 DAYS PRECEDING AND CURRENT ROW), "
+    "past AS (PARTITION BY customer_id ORDER BY sale_date RANGE BETWEEN INTERVAL 179 DAYS PRECEDING "
+    "AND INTERVAL 90 DAYS PRECEDING)")
+NEXT_PRODUCT_SQL = _sql(
+    "SELECT a.product, b.product AS next_product, count(*) AS times, count(DISTINCT customer_id) AS customers, "
+    "count(*) / any_value(p.n) AS share FROM (SELECT *, (SELECT min(sale_date) FROM bought l WHERE "
+    "l.customer_id = x.customer_id AND l.sale_date > x.sale_date) AS next_date FROM bought x) a "
+    "JOIN bought b USING (customer_id) JOIN (SELECT product, count(*) AS n FROM bought GROUP BY product) p "
+    "ON p.product = a.product WHERE b.sale_date = next_date AND next_date <= a.sale_date + 90 GROUP BY ALL").replace(
+    "SELECT a.product,", ", bought AS (SELECT DISTINCT customer_id, sale_date, product FROM clean_sales "
+    "WHERE product IS NOT NULL) SELECT a.product,", 1)
+CUSTOMER_PROFIT_CLASSES_SQL = _sql(
+    "SELECT *, CASE WHEN profit > 0 AND share_above < 0.8 THEN 'A' WHEN profit > 0 AND share_above < 0.95 THEN 'B' "
+    "ELSE 'C' END AS class FROM (SELECT customer_id, profit, rank() OVER (ORDER BY profit DESC) AS rank, "
+    "COALESCE(sum(greatest(profit, 0)) OVER (ORDER BY profit DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW "
+    "EXCLUDE GROUP), 0) / nullif(sum(greatest(profit, 0)) OVER (), 0) AS share_above FROM (SELECT customer_id, "
+    "round(COALESCE(sum(profit), 0), 2) AS profit FROM clean_sales GROUP BY customer_id))")
+
+BAND_LIMITS_HISTORY_SQL = _sql(
+    "SELECT l.lote AS landed_at, count(amount) AS sales, quantile_cont(amount, 0.25) AS q1, "
+    "quantile_cont(amount, 0.75) AS q3 FROM (SELECT DISTINCT CAST(lote AS TIMESTAMP) AS lote FROM ventas) l LEFT JOIN "
+    f"(SELECT min(lote) AS lote, {_num('monto')} AS amount FROM rv WHERE id_cliente IS NOT NULL "
+    f"AND {_date('fecha')} IS NOT NULL AND {_num('monto')} IS NOT NULL GROUP BY {', '.join(_SEVEN)}) s "
+    "ON s.lote <= l.lote GROUP BY l.lote")

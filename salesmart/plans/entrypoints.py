@@ -8,17 +8,26 @@ Report entry points run on the filtered fact with the default filters
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import clean as C
+from salesmart.operators import cubes as K
+from salesmart.operators import customers as CU
 from salesmart.operators import enrich as E
 from salesmart.operators import forecast as FC
+from salesmart.operators import history as H
 from salesmart.operators import joins as J
 from salesmart.operators import reports as R
+from salesmart.operators.changes import mart_changes as changes
 from salesmart.plans import mart as M
 from salesmart.plans import pages as P
+from salesmart.plans.nightly import NightlyRun
+from salesmart.session import checkpoint_root, scratch_path
 from salesmart.sources.tables import (BRANCHES, CITIES, CUSTOMERS, SALES, read_source,
                                       read_sources)
 
@@ -306,13 +315,80 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # The batch job and its sinks. Outputs go to a stable folder per input
 # folder under the session's shared checkpoint storage.
 
+def _corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/correcciones.parquet")
+
+
+def _nightly(spark: SparkSession, folder: str) -> NightlyRun:
+    """The nightly run's own ledger, fact and export for ``folder``."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return NightlyRun(spark, f"{checkpoint_root(spark)}/salesmart-nightly/{key}", read_sources(spark, folder),
+                      _corrections(spark, folder))
+
+
 def apply_sale_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The published fact with the corrected lines of ``correcciones`` in place."""
-    def read(spark, folder, fmt):
-        sources = read_sources(spark, folder, fmt)
-        corrections = spark.read.format(fmt).load(f"{folder.rstrip('/')}/correcciones.{fmt}")
-        return replace(sources, sales=C.corrected_sales(sources.sales, corrections))
-    return M.published_mart(spark, folder, extra_inputs=("correcciones",), read=read).fact
+    """The nightly run's fact, with all lines and corrections that landed so far."""
+    return _nightly(spark, folder).fact()
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in what landed, publish the fact and its export, and return every report section."""
+    return _nightly(spark, folder).refresh()
+
+
+def sales_mart_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2024, 6, 30, 23, 59, 59)) -> DataFrame:
+    """The fact as it was known at a past time; the published one stays as it is."""
+    sources = read_sources(spark, folder)
+    landed = F.col("lote") <= F.lit(as_of.isoformat(" ")).cast("timestamp")
+    lines = C.corrected_sales(sources.sales.where(landed), _corrections(spark, folder).where(landed))
+    return M.build_sales_mart(replace(sources, sales=lines), scratch_path(spark, "as-of")).fact
+
+
+def mart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the corrections change the published fact."""
+    return changes(_fact(spark, folder), apply_sale_corrections(spark, folder))
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's profit as known at the end of each month in which something landed."""
+    return H.restated_months(read_source(spark, folder, SALES), _corrections(spark, folder))
+
+
+def band_limits_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The quartiles behind the amount bands after each landing."""
+    return H.band_limits_history(read_source(spark, folder, SALES))
+
+
+# Tables beside the mart that answer any choice of filters.
+
+def _report_sales(mart: M.SalesMart) -> DataFrame:
+    return M.filter_fact(M.with_month_names(mart.fact))
+
+
+def build_report_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals for every combination of filter values."""
+    return M.beside_mart(M.published_mart(spark, folder), "report_cube", lambda mart: K.report_cube(_report_sales(mart)))
+
+
+def customers_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers for every combination of filter values, from stored sketches."""
+    sketches = M.beside_mart(M.published_mart(spark, folder), "customer_sketches",
+                             lambda mart: K.customer_sketches(_report_sales(mart)))
+    return K.customers_by_filter(sketches)
+
+
+# Customers.
+
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return CU.customer_activity(clean_sales(spark, folder))
+
+
+def next_product(spark: SparkSession, folder: str) -> DataFrame:
+    return CU.next_product(clean_sales(spark, folder))
+
+
+def customer_profit_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return CU.customer_profit_classes(clean_sales(spark, folder))
 
 
 def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:

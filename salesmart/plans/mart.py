@@ -46,7 +46,7 @@ BRANCH_COLUMNS = ("branch_id", "branch", "branch_city_id", "manager", "line_no")
 @dataclass(frozen=True)
 class SalesMart:
     """The fact, the three clean dimensions, the rejected sales lines with their
-    reasons, and the rows read and kept."""
+    reasons, and the rows read and kept. A published mart has a ``folder``."""
 
     fact: DataFrame
     customers: DataFrame
@@ -54,6 +54,7 @@ class SalesMart:
     branches: DataFrame
     rejected: DataFrame
     row_counts: DataFrame
+    folder: str | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their published names."""
@@ -76,14 +77,21 @@ def materialize(df: DataFrame, purpose: str = "stage", work: str | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def enrich_fact(joined: DataFrame, work: str | None = None) -> DataFrame:
-    """Add product type, amount band, rate differential and calendar parts."""
-    out = classify_product(joined)
-    out = band_amount(out, amount_quartiles(joined))
-    out = rate_differential(out, materialize(product_rate_means(joined), "product-means", work))
+def with_statistics(joined: DataFrame, quartiles: DataFrame, means: DataFrame) -> DataFrame:
+    """Add product type, amount band, rate differential and calendar parts.
+
+    ``quartiles`` is one row (q1, q3); ``means`` holds the mean rate per product.
+    """
+    out = rate_differential(band_amount(classify_product(joined), quartiles), means)
     return calendar_parts(out).select(*FACT_COLUMNS)
 
 
+def enrich_fact(joined: DataFrame, work: str | None = None) -> DataFrame:
+    """``with_statistics`` with those of the rows themselves."""
+    means = materialize(product_rate_means(joined), "product-means", work)
+    return with_statistics(joined, amount_quartiles(joined), means)
+
+
 def build_sales_mart(sources: Sources, work: str | None = None) -> SalesMart:
     """Clean, join and enrich the four extracts into the sales mart.
 
@@ -173,4 +181,14 @@ def published_mart(spark: SparkSession, folder: str, fmt: str = "parquet",
         source_row_counts(sources, *kept).coalesce(1).write.parquet(f"{run}/{_TABLES[-1]}")
         remove_scratch(spark, work)
     tables = {name: spark.read.parquet(f"{run}/{name}") for name in _TABLES}
-    return SalesMart(**tables | {"fact": tables["fact"].select(*FACT_COLUMNS)})
+    return SalesMart(**tables | {"fact": tables["fact"].select(*FACT_COLUMNS)}, folder=run)
+
+
+def beside_mart(mart: SalesMart, name: str, build) -> DataFrame:
+    """The table ``name`` beside a published mart, made by ``build(mart)`` if it isn't there yet."""
+    spark = mart.fact.sparkSession
+    done = [d for d in child_dirs(spark, mart.folder) if d.startswith(f"{name}-") and is_complete(spark, f"{mart.folder}/{d}")]
+    path = f"{mart.folder}/{done[0] if done else f'{name}-{uuid.uuid4().hex}'}"
+    if not done:
+        build(mart).write.parquet(path)
+    return spark.read.parquet(path)

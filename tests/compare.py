@@ -2,7 +2,6 @@
 
 import datetime
 import math
-import re
 from decimal import Decimal
 
 
@@ -28,29 +27,13 @@ def normalized(rows):
     return sorted((tuple(_plain(v) for v in row) for row in rows), key=_sort_key)
 
 
-_LABEL = re.compile(r"^([$+-]*)(\d+(?:\.\d+)?)([%BM]+)$")
-
-
-def _labels_close(a: str, b: str) -> bool:
-    """Display labels of float figures agree up to one unit in the last digit,
-    the flip of a rounding tie between two float summation orders."""
-    ma, mb = _LABEL.match(a), _LABEL.match(b)
-    if not (ma and mb) or ma.group(1) != mb.group(1) or ma.group(3) != mb.group(3):
-        return False
-    da, db = ma.group(2), mb.group(2)
-    decimals = len(da.split(".")[1]) if "." in da else 0
-    return abs(float(da) - float(db)) <= 10 ** -decimals + 1e-12
-
-
 def _close(a, b, rel):
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12 if max(abs(a), abs(b)) < 1 else 1e-6)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
-    if isinstance(a, str) and isinstance(b, str) and a != b:
-        return _labels_close(a, b)
     return a == b
 
 

@@ -126,8 +126,8 @@ def test_percent_labels(spark):
         "8.40%", "0.12%", "2.67%", "nan%"]
     assert labels_of(spark, [33.3333, -2.5, None], L.signed_percent_label) == [
         "+33.33%", "-2.50%", None]
-    assert labels_of(spark, [0.125, 0.05, 0.0544, None], L.short_percent_label) == [
-        "12.5%", "5.0%", "5.44%", "nan%"]
+    assert labels_of(spark, [0.125, 0.05, 0.0544, 0.07265, 0.00015, None], L.short_percent_label) == [
+        "12.5%", "5.0%", "5.44%", "7.26%", "0.02%", "nan%"]
     assert labels_of(spark, [1.25e9, 0.0, None], L.billions_label) == ["$1.25B", "$0.00B", None]
     assert labels_of(spark, [12345, 7], L.count_label, "bigint") == ["12,345", "7"]
 

@@ -49,8 +49,8 @@ def test_every_entry_point_has_reference_or_law_test():
     entry_points = set(re.findall(r"^def ([a-z][a-z_]*)\(spark",
                                   open(EP.__file__).read(), re.M))
     without_sql = entry_points - set(PAIRS) - set(SAME_AS)
-    # These have no single right answer or no SQL form; tests/test_laws.py covers them.
+    # These have no single right answer or no SQL form; tests/test_laws.py and tests/test_history.py cover them.
     assert without_sql <= {"approx_amount_quartiles", "approx_band_thresholds",
                            "executive_summary_page", "products_page", "customers_page",
                            "geography_page", "branches_page", "forecast_page",
-                           "refresh_dashboard"}
+                           "refresh_dashboard", "nightly_refresh", "restated_months"}
