@@ -257,15 +257,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         texts.join(contested, keys).select(*keys, "text", "cells").mapInArrow(
             _blocks(length), f"{_KEYS}, core bigint, before binary, after binary, first int"), "blocks")
     parts = ["core", "before", "after"]
-    frequent = scratch.save(blocks.groupBy("core").count().where(F.col("count") > CORE_BLOCKS).select("core"), "frequent")
-
-    def distinct(some: DataFrame) -> DataFrame:
-        return some.groupBy(parts).agg(F.count("*").alias("times"))
-
-    repeated = (distinct(blocks.join(frequent, "core", "left_anti")).repartition("core").sortWithinPartitions("core")
+    # Equal blocks are merged first: a passage with many copies is then a few blocks, however frequent its core.
+    distinct = scratch.save(blocks.groupBy(parts).agg(F.count("*").alias("times")), "distinct")
+    frequent = scratch.save(distinct.groupBy("core").agg(F.sum("times").alias("n")).where(F.col("n") > CORE_BLOCKS).select("core"), "frequent")
+    repeated = (distinct.join(frequent, "core", "left_anti").repartition("core").sortWithinPartitions("core")
                 .mapInArrow(_judge, "core bigint, before binary, after binary, windows bigint"))
     if not frequent.isEmpty():
-        repeated = repeated.union(_counted_windows(distinct(blocks.join(frequent, "core", "left_semi")), scratch))
+        repeated = repeated.union(_counted_windows(distinct.join(frequent, "core", "left_semi"), scratch))
     # A row of removed windows is a whole cell (no bits) or the marked windows from a block's first on.
     removed = (found.where("equal").select(*keys, "first", "last", F.lit(0).cast("bigint").alias("bits"))
                .union(blocks.join(repeated, parts).select(*keys, "first", F.col("first").alias("last"), "windows"))
