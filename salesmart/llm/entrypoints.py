@@ -50,17 +50,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
     held_out = _fold(5) == 0
-    model = fit_quality(documents.where(~held_out).join(labels, "doc_id"))
+    model = fit_quality(documents, labels.where(~held_out))
     return score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the strings of 400 bytes that repeat in the corpus."""
+    """Each document without the strings of 400 bytes that repeat in the corpus.
+
+    ``text`` is what remains; a character that a cut divides is replaced.
+    """
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes",
         F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
-        F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+        F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

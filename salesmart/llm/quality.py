@@ -131,14 +131,18 @@ def _forward(model: QualityModel, responses: np.ndarray, first: np.ndarray):
     return means, first_chunk, start, stop, strongest, score
 
 
-def fit_quality(docs: DataFrame, epochs: int = 12) -> QualityModel:
-    """Train on ``docs`` (doc_id, text, quality 0 or 1), on the driver.
+def fit_quality(docs: DataFrame, labels: DataFrame, epochs: int = 12) -> QualityModel:
+    """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality 0 or 1), on the driver.
 
-    Uses the ``FIT_DOCUMENTS`` documents whose ids hash lowest, up to
-    ``FIT_BYTES`` of text; more labels don't make the fit larger.
+    Uses the ``FIT_DOCUMENTS`` labelled documents whose ids hash lowest, up to
+    ``FIT_BYTES`` of text; more labels don't make the fit larger. The ids are
+    chosen first, so only the chosen texts are moved. Without any label, every
+    text scores 0.5.
     """
-    rows = (docs.where("quality is not null and text is not null").select("doc_id", "text", "quality")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = (labels.where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+              .select("doc_id", "quality").orderBy(*by_hash).limit(FIT_DOCUMENTS))
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(*by_hash, "text")
     texts, labels, total = [], [], 0
     for row in rows.toLocalIterator():
         text = row["text"].encode()
@@ -150,7 +154,7 @@ def fit_quality(docs: DataFrame, epochs: int = 12) -> QualityModel:
     parts = [rng.normal(0, 0.2, (WIDTH * CHANNELS, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
              rng.normal(0, 0.5, FILTERS), np.zeros(1)]
     if not texts:
-        return QualityModel(*parts[:3], 0.0)
+        return QualityModel(*parts[:2], np.zeros(FILTERS), 0.0)
     labels = np.array(labels)
     moments = [(np.zeros_like(p, np.float64), np.zeros_like(p, np.float64)) for p in parts]
     step = 0
@@ -188,7 +192,7 @@ def fit_quality(docs: DataFrame, epochs: int = 12) -> QualityModel:
 def _scorer(model: QualityModel) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in T.text_slices(batch.column(1), T.SLICE_BYTES // 4):
+            for rows, data, offsets in T.text_slices(batch.column(1), T.SLICE_BYTES):
                 codes, first = _codes(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows], pa.array(_forward(model, _responses(model, codes, first), first)[-1])], ["doc_id", "score"])

@@ -144,10 +144,14 @@ def test_quality_on_held_out_texts(spark):
         return " ".join(words) if not bad else "### ".join(words) if rng.integers(2) else " ".join([words[0]] * 200)
     marks = [int(rng.integers(3) > 0) for _ in range(400)]
     rows = [(i, text(not m), m) for i, m in enumerate(marks)]
-    model = fit_quality(spark.createDataFrame(rows[:300], "doc_id bigint, text string, quality int"), epochs=6)
+    labelled = spark.createDataFrame(rows[:300] + [(999, None, 1), (998, "no label", None)], "doc_id bigint, text string, quality int")
+    labels = labelled.select("doc_id", "quality")
+    model = fit_quality(labelled.drop("quality"), labels, epochs=6)
     got = score_quality(table(spark, [t for _, t, _ in rows[300:]] + [None, "", "x" * 300000]), model).orderBy("doc_id").collect()
     right = [(r.score >= 0.5) == bool(m) for r, m in zip(got, marks[300:])]
     assert np.mean(right) > 0.95 and all(0 <= r.score <= 1 for r in got) and len(got) == 103
+    untrained = fit_quality(labelled.drop("quality"), labels.limit(0))
+    assert {r.score for r in score_quality(labelled, untrained).collect()} == {0.5}
 
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary file")
