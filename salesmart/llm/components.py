@@ -34,6 +34,7 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         links = scratch.save(
             small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(down.select("a", "least")).distinct(), f"{name}-{turn}")
+        scratch.drop(f"{name}-{turn - 1}")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

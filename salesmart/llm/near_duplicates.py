@@ -144,6 +144,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     # The text that others were copied from meets more sets than any copy does: it leads first.
     members = scratch.save(met.join(met.groupBy("node").agg(F.sum("size").alias("company")), "node")
                            .select("key", "node", "company"), "members")
+    scratch.drop("met")
     nodes = members.select("node").distinct()
     sets = scratch.save(
         texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
@@ -160,6 +161,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         "node", F.when(F.col("rows") == 1, F.col("size")).alias("size"), F.coalesce("own", F.lit(0)).alias("own"))
     members = scratch.save(
         members.join(bounds, "node").where(f"size is null or 100 * (size - own) >= {percent} * size"), "linkable")
+    scratch.drop("members")
     possible = F.coalesce(F.expr(f"100 * least(size_a - own_a, size_b - own_b) >= "
                                  f"{percent} * greatest(size_a + own_b, size_b + own_a)"), F.lit(True))
 
@@ -210,6 +212,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         found = scratch.save(confirmed(pairs), f"found-{turn}")
         if not found.isEmpty():
             component = merge(component, found, str(turn))
+        scratch.drop(f"placed-{turn}", f"mixed-{turn}", f"found-{turn}")
         turn += 1
     # A component's name is the smallest id of all its documents, which its smallest class holds.
     placed = classes.join(component, "node").select(*same, F.col("component").alias("component_id"))
