@@ -17,7 +17,7 @@ from salesmart.llm.languages import UNDETERMINED, fit_languages, identify_langua
 from salesmart.llm.near_duplicates import near_duplicate_components
 from salesmart.llm.pieces import encode_documents
 from salesmart.llm.repeats import cut_passages
-from salesmart.llm.scratch import Scratch
+from salesmart.llm.scratch import Scratch, temporary_tables
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -28,9 +28,15 @@ def _carried(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a known language."""
-    found = identify_languages(_carried(docs, *COLUMNS), fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id.*")
+    """Drop documents without text in a known language; fill in the language where none is given.
+
+    If no document names its language, all that hold a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = identify_languages(_carried(docs, *COLUMNS), model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select("doc_id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,5 +93,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):
-        docs = scratch.save(stage(spark, docs, sf_dir), f"stage-{k}")
+        with temporary_tables():
+            docs = scratch.save(stage(spark, docs, sf_dir), f"stage-{k}")
+        if k:
+            scratch.drop(f"stage-{k - 1}")
     return docs
