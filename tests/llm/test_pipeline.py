@@ -1,6 +1,11 @@
+import os
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as P
+from salesmart.session import scratch_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -32,3 +37,23 @@ def test_one_row_of_each_near_copy_goes_on(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected
     rest = P.cut_repeated_passages(spark, kept, "")
     assert sorted(((r.doc_id, r.text) for r in rest.collect()), key=str) == expected
+
+
+def test_texts_without_any_known_language_stay(spark):
+    docs = table(spark, [(1, "some words"), (2, "12 ?!")]).withColumn("lang", F.lit(None).cast("string"))
+    assert [r.doc_id for r in P.keep_known_languages(spark, docs, "").collect()] == [1]
+    mixed = table(spark, [(k, words(20, 80)) for k in range(5)]).withColumn("lang", F.when(F.col("doc_id") > 0, F.col("lang")))
+    assert [r.lang for r in P.keep_known_languages(spark, mixed, "").collect()] == ["en"] * 5
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_all_stages_take_effect(spark):
+    """A corpus made up for the test: one clean text, a copy, a shared passage, a benchmark item and a text without letters."""
+    folder, shared, item = scratch_path(spark, "corpus"), words(31, 60), words(32, 40)
+    texts = [words(30, 200), words(30, 200) + " end", f"{words(33, 90)} {shared}", f"{words(34, 90)} {shared}",
+             f"{words(35, 50)} {item} {words(36, 50)}", "123 456", None]
+    table(spark, [(k, t or "") for k, t in enumerate(texts)]).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = {r.doc_id: r for r in P.run(spark, folder).collect()}
+    assert set(rows) == {0, 2, 3} and all(r.lossless for r in rows.values())
+    assert rows[2].n_chars < len(texts[2]) - len(shared) + 2
