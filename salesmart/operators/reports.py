@@ -21,23 +21,59 @@ from salesmart.operators.quantiles import approx_quantiles, exact_quantiles
 STRATEGIC_LABELS = {1: "Estratégico", 0: "No estratégico"}
 
 
-def grouped(f: DataFrame, keys: list[str], aggs: dict[str, Column],
+# What the grouped reports compute.
+MEASURES = {
+    "sales": F.count, "profit": total, "amount": total, "rate": mean, "rate_diff": mean,
+    "strategic_sales": lambda _: F.coalesce(F.sum("strategic"), F.lit(0)).cast("bigint")}
+
+
+def measure(name: str) -> Column:
+    """The aggregate behind a report column; all rows count as sales."""
+    return MEASURES[name](F.lit(1) if name == "sales" else F.col(name)).alias(name)
+
+
+class SalesTotals:
+    """All measures of some sales for several sets of keys, from one pass over them.
+
+    The grouped reports take it in place of the sales. ``save`` writes the totals,
+    one row per group, so that reading them doesn't compute them again.
+    """
+
+    def __init__(self, f: DataFrame, key_sets: list[list[str]], save):
+        self._columns = sorted({c for keys in key_sets for c in keys})
+        sets = [[F.col(c) for c in keys] for keys in key_sets]
+        self._rows = save(f.groupingSets(sets, *self._columns).agg(
+            F.grouping_id().alias("grouping"), *[measure(m) for m in MEASURES]))
+
+    def rows(self, keys: list[str]) -> DataFrame:
+        """The groups of one of the key sets."""
+        absent = [c not in keys for c in self._columns]
+        grouping = sum(1 << k for k, missing in enumerate(reversed(absent)) if missing)
+        return self._rows.where(F.col("grouping") == grouping).select(*keys, *MEASURES)
+
+
+def grouped(f: DataFrame | SalesTotals, keys: list[str], measures: list[str],
             order: list[Column] | None = None) -> DataFrame:
-    """Aggregate ``f`` per non-null ``keys`` and sort (keys break ties)."""
+    """The ``measures`` of ``f`` per non-null ``keys``, sorted (keys break ties)."""
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    out = f.where(present).groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
+    if isinstance(f, SalesTotals):
+        out = f.rows(keys).where(present).select(*keys, *measures)
+    else:
+        out = f.where(present).groupBy(*keys).agg(*[measure(m) for m in measures])
     return out.orderBy(*(order or []), *[F.col(k).asc() for k in keys])
 
 
-def kpi_summary(f: DataFrame) -> DataFrame:
+def _rate_in_percent(df: DataFrame) -> DataFrame:
+    return df.withColumn("rate", F.col("rate") * 100).withColumnRenamed("rate", "rate_pct")
+
+
+def kpi_summary(f: DataFrame | SalesTotals) -> DataFrame:
     """One row: total profit, total amount, mean rate in percent, strategic sales."""
-    return f.agg(
-        total(F.col("profit")).alias("profit"),
-        total(F.col("amount")).alias("amount"),
-        (mean(F.col("rate")) * 100).alias("rate_pct"),
-        F.coalesce(F.sum("strategic"), F.lit(0)).cast("bigint").alias("strategic_sales"))
+    measures = ["profit", "amount", "rate", "strategic_sales"]
+    return _rate_in_percent(f.rows([]).select(*measures) if isinstance(f, SalesTotals)
+                            else f.agg(*[measure(m) for m in measures]))
 
 
 def kpi_labels(kpi: DataFrame) -> DataFrame:
@@ -51,12 +87,7 @@ def kpi_labels(kpi: DataFrame) -> DataFrame:
 
 def kpi_by_region(f: DataFrame) -> DataFrame:
     """The headline figures per region."""
-    return grouped(f, ["region"], {
-        "profit": total(F.col("profit")),
-        "amount": total(F.col("amount")),
-        "rate_pct": mean(F.col("rate")) * 100,
-        "strategic_sales": F.coalesce(F.sum("strategic"), F.lit(0)).cast("bigint"),
-    }, [F.desc("profit")])
+    return _rate_in_percent(grouped(f, ["region"], ["profit", "amount", "rate", "strategic_sales"], [F.desc("profit")]))
 
 
 def _with_month_name(df: DataFrame) -> DataFrame:
@@ -67,24 +98,22 @@ def _with_month_name(df: DataFrame) -> DataFrame:
 
 def profit_by_month(f: DataFrame) -> DataFrame:
     """Profit per month number, years pooled, in month order."""
-    return _with_month_name(grouped(f, ["month"], {"profit": total(F.col("profit"))}))
+    return _with_month_name(grouped(f, ["month"], ["profit"]))
 
 
 def monthly_trend(f: DataFrame) -> DataFrame:
     """Profit and amount per month number, years pooled."""
-    return _with_month_name(grouped(f, ["month"], {
-        "profit": total(F.col("profit")), "amount": total(F.col("amount"))}))
+    return _with_month_name(grouped(f, ["month"], ["profit", "amount"]))
 
 
 def profit_by_year_month(f: DataFrame) -> DataFrame:
     """Profit per calendar year and month."""
-    return _with_month_name(grouped(f, ["year", "month"], {"profit": total(F.col("profit"))}))
+    return _with_month_name(grouped(f, ["year", "month"], ["profit"]))
 
 
 def monthly_profit_by_product(f: DataFrame) -> DataFrame:
     """Profit per month number and product, years pooled."""
-    return _with_month_name(grouped(f, ["month", "product"],
-                                    {"profit": total(F.col("profit"))}))
+    return _with_month_name(grouped(f, ["month", "product"], ["profit"]))
 
 
 def _with_share(df: DataFrame, value: str, share: str = "share") -> DataFrame:
@@ -95,18 +124,18 @@ def _with_share(df: DataFrame, value: str, share: str = "share") -> DataFrame:
 
 def profit_by_product_type(f: DataFrame) -> DataFrame:
     """Profit per product type and its share of the total profit."""
-    out = grouped(f, ["product_type"], {"profit": total(F.col("profit"))}, [F.desc("profit")])
+    out = grouped(f, ["product_type"], ["profit"], [F.desc("profit")])
     return _with_share(out, "profit")
 
 
 def profit_by_product(f: DataFrame) -> DataFrame:
     """Total profit per product, ascending."""
-    return grouped(f, ["product"], {"profit": total(F.col("profit"))}, [F.asc("profit")])
+    return grouped(f, ["product"], ["profit"], [F.asc("profit")])
 
 
 def rate_by_product(f: DataFrame) -> DataFrame:
     """Mean rate per product, as a fraction and in percent, ascending."""
-    out = grouped(f, ["product"], {"rate": mean(F.col("rate"))}, [F.asc_nulls_last("rate")])
+    out = grouped(f, ["product"], ["rate"], [F.asc_nulls_last("rate")])
     return out.withColumn("rate_pct", F.col("rate") * 100)
 
 
@@ -124,24 +153,23 @@ def approx_band_thresholds(f: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def amount_by_type_and_band(f: DataFrame) -> DataFrame:
     """Amount per product type and stored amount band."""
-    return grouped(f, ["product_type", "amount_band"], {"amount": total(F.col("amount"))})
+    return grouped(f, ["product_type", "amount_band"], ["amount"])
 
 
 def profit_by_segment(f: DataFrame) -> DataFrame:
     """Total profit per segment, descending."""
-    return grouped(f, ["segment"], {"profit": total(F.col("profit"))}, [F.desc("profit")])
+    return grouped(f, ["segment"], ["profit"], [F.desc("profit")])
 
 
 def differential_by_segment(f: DataFrame) -> DataFrame:
     """Mean stored rate differential per segment, as a fraction and in points."""
-    out = grouped(f, ["segment"], {"rate_diff": mean(F.col("rate_diff"))},
-                  [F.desc_nulls_last("rate_diff")])
+    out = grouped(f, ["segment"], ["rate_diff"], [F.desc_nulls_last("rate_diff")])
     return out.withColumn("diff_pct", F.col("rate_diff") * 100)
 
 
 def band_distribution(f: DataFrame) -> DataFrame:
     """Sales per stored amount band and the band's share, most frequent first."""
-    out = grouped(f, ["amount_band"], {"sales": F.count(F.lit(1))}, [F.desc("sales")])
+    out = grouped(f, ["amount_band"], ["sales"], [F.desc("sales")])
     return _with_share(out, "sales")
 
 
@@ -149,34 +177,33 @@ def strategic_distribution(f: DataFrame) -> DataFrame:
     """Sales of strategic and non-strategic customers and their shares."""
     label = F.when(F.col("strategic") == 1, F.lit(STRATEGIC_LABELS[1])) \
         .when(F.col("strategic") == 0, F.lit(STRATEGIC_LABELS[0]))
-    out = grouped(f.withColumn("label", label), ["label"],
-                  {"sales": F.count(F.lit(1))}, [F.desc("sales")])
-    return _with_share(out, "sales")
+    out = grouped(f, ["strategic"], ["sales"]).select(label.alias("label"), "sales").where("label is not null")
+    return _with_share(out.orderBy(F.desc("sales"), "label"), "sales")
 
 
 def profit_by_region(f: DataFrame) -> DataFrame:
     """Total profit per region, descending."""
-    return grouped(f, ["region"], {"profit": total(F.col("profit"))}, [F.desc("profit")])
+    return grouped(f, ["region"], ["profit"], [F.desc("profit")])
 
 
 def profit_by_department(f: DataFrame) -> DataFrame:
     """Total profit per department, ascending."""
-    return grouped(f, ["department"], {"profit": total(F.col("profit"))}, [F.asc("profit")])
+    return grouped(f, ["department"], ["profit"], [F.asc("profit")])
 
 
 def profit_by_city(f: DataFrame) -> DataFrame:
     """Total profit per city name (cities sharing a name merge), descending."""
-    return grouped(f, ["city"], {"profit": total(F.col("profit"))}, [F.desc("profit")])
+    return grouped(f, ["city"], ["profit"], [F.desc("profit")])
 
 
 def profit_by_region_segment(f: DataFrame) -> DataFrame:
     """Total profit per region and segment."""
-    return grouped(f, ["region", "segment"], {"profit": total(F.col("profit"))})
+    return grouped(f, ["region", "segment"], ["profit"])
 
 
 def rate_by_branch(f: DataFrame) -> DataFrame:
     """Mean rate per branch name, as a fraction and in percent, ascending."""
-    out = grouped(f, ["branch"], {"rate": mean(F.col("rate"))}, [F.asc_nulls_last("rate")])
+    out = grouped(f, ["branch"], ["rate"], [F.asc_nulls_last("rate")])
     return out.withColumn("rate_pct", F.col("rate") * 100)
 
 
@@ -227,10 +254,7 @@ def top_customers_by_profit(f: DataFrame, k: int = 10) -> DataFrame:
 
 def branch_scorecard(f: DataFrame) -> DataFrame:
     """Branch and manager ranking by profit with amount, sales and mean rate."""
-    out = f.where(F.col("branch").isNotNull() & F.col("manager").isNotNull()) \
-        .groupBy("branch", "manager").agg(
-            total(F.col("profit")).alias("profit"), total(F.col("amount")).alias("amount"),
-            F.count(F.lit(1)).alias("sales"), mean(F.col("rate")).alias("rate"))
+    out = grouped(f, ["branch", "manager"], ["profit", "amount", "sales", "rate"])
     # One row per branch and manager, a small table: one window numbers it.
     order = [F.desc("profit"), F.asc("branch"), F.asc("manager")]
     ranked = out.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.aggregates import mean, total
 from salesmart.operators import forecast as FC
 from salesmart.operators import reports as R
+from salesmart.plans.mart import materialize
 
 PAGE_COLUMNS = ("section", "key", "key2", "sales", "profit", "amount", "rate",
                 "rate_diff", "strategic_sales")
@@ -147,26 +148,33 @@ def _measures(df: DataFrame, page: str, section: str, keys: list[str]) -> DataFr
 def dashboard(f: DataFrame, fact: DataFrame) -> DataFrame:
     """Every section of all six pages, one row per figure or label.
 
-    ``f`` holds the filtered sales; the forecast page reads all of ``fact``.
+    ``f`` holds the filtered sales; the forecast page reads all of ``fact``. All
+    grouped sections come from one pass over the sales, and the forecasts from
+    one; only the top sales and the band thresholds read them again.
     """
-    weeks = FC.complete_weeks(FC.weekly_totals(fact))
+    key_sets = [[], ["month"], ["product_type"], ["product"], ["month", "product"], ["product_type", "amount_band"],
+                ["segment"], ["amount_band"], ["strategic"], ["region"], ["department"], ["city"],
+                ["region", "segment"], ["branch", "manager"], ["branch"]]
+    totals = R.SalesTotals(f, key_sets, lambda rows: materialize(rows, "dashboard-totals"))
+    weeks = materialize(FC.complete_weeks(FC.weekly_totals(fact)), "dashboard-weeks")
+    from_sales = {R.top_sales, R.band_thresholds}
     pages = {
-        "summary": (f, {R.kpi_summary: [], R.profit_by_month: ["month"],
+        "summary": (totals, {R.kpi_summary: [], R.profit_by_month: ["month"],
                         R.profit_by_product_type: ["product_type"], R.monthly_trend: ["month"]}),
-        "products": (f, {R.profit_by_product: ["product"], R.rate_by_product: ["product"],
+        "products": (totals, {R.profit_by_product: ["product"], R.rate_by_product: ["product"],
                          R.monthly_profit_by_product: ["month", "product"], R.band_thresholds: [],
                          R.amount_by_type_and_band: ["product_type", "amount_band"]}),
-        "customers": (f, {R.profit_by_segment: ["segment"], R.differential_by_segment: ["segment"],
+        "customers": (totals, {R.profit_by_segment: ["segment"], R.differential_by_segment: ["segment"],
                           R.top_sales: ["rank"], R.band_distribution: ["amount_band"],
                           R.strategic_distribution: ["label"]}),
-        "geography": (f, {R.profit_by_region: ["region"], R.profit_by_department: ["department"],
+        "geography": (totals, {R.profit_by_region: ["region"], R.profit_by_department: ["department"],
                           R.profit_by_city: ["city"], R.profit_by_region_segment: ["region", "segment"]}),
-        "branches": (f, {R.branch_scorecard: ["branch", "manager"], R.best_worst_month: [],
+        "branches": (totals, {R.branch_scorecard: ["branch", "manager"], R.best_worst_month: [],
                          R.profit_by_month: ["month"], R.rate_by_branch: ["branch"]}),
         "forecast": (weeks, {FC.recent_weeks: ["week"], FC.moving_average_forecast: [],
                              FC.mean_weekly_change: [], FC.linear_trend_forecast: [],
                              FC.fitted_trend: ["week"], FC.history_with_forecast: ["kind", "week"]}),
     }
     return reduce(DataFrame.unionByName, [
-        _measures(report(rows), page, report.__name__, keys)
+        _measures(report(f if report in from_sales else rows), page, report.__name__, keys)
         for page, (rows, reports) in pages.items() for report, keys in reports.items()])

@@ -40,3 +40,22 @@ def test_report_on_some_years_prunes_partitions(spark):
     fact = EP._fact(spark, data_dir("sf0.001"))
     text = plan(R.profit_by_region(filter_fact(fact, years=[2024])))
     assert "PartitionFilters: [isnotnull(year" in text and "= 2024)]" in text
+
+
+def test_dashboard_reads_the_sales_few_times(spark):
+    folder = data_dir("sf0.001")
+    # Two more passes write the grouped totals and the weeks.
+    scans = [line for line in plan(EP.refresh_dashboard(spark, folder)).splitlines() if "FileScan" in line and "/fact" in line]
+    assert len(scans) <= 3
+
+
+def test_dashboard_sections_equal_their_reports(spark):
+    folder = data_dir("sf0.001")
+    rows = EP.refresh_dashboard(spark, folder).collect()
+    for section in {r.section for r in rows}:
+        report = getattr(EP, section)(spark, folder)
+        shown = {(r.measure, r.value if r.label is None else r.label) for r in rows if r.section == section}
+        for row in report.collect():
+            for name, value in row.asDict().items():
+                if (name in {m for m, _ in shown}) and value is not None:
+                    assert (name, float(value) if not isinstance(value, str) else value) in shown, (section, name, value)
