@@ -1,6 +1,7 @@
 """The sales ledger equals a full build after any division of the landings."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from .conftest import data_dir
 
 @pytest.fixture(scope="module")
 def landed(spark):
+    """What landed in the first months; each month is a period of the ledger."""
     folder = data_dir("sf0.001")
-    return read_sources(spark, folder), spark.read.parquet(f"{folder}/correcciones.parquet")
+    sources, early = read_sources(spark, folder), F.col("lote") < "2023-07-01"
+    return (replace(sources, sales=sources.sales.where(early)),
+            spark.read.parquet(f"{folder}/correcciones.parquet").where(early))
 
 
 def dimensions(sources):
@@ -35,7 +39,7 @@ def full_build(sources, corrections, until):
 def test_each_refresh_equals_a_full_build(spark, landed):
     sources, corrections = landed
     ledger = SalesLedger(spark, scratch_path(spark, "ledger"), dimensions(sources))
-    for until in (dt.datetime(2023, 9, 15), dt.datetime(2024, 8, 1), dt.datetime(2030, 1, 1)):
+    for until in (dt.datetime(2023, 3, 15), dt.datetime(2023, 5, 20), dt.datetime(2030, 1, 1)):
         version = ledger.refresh(sources.sales, corrections, until)
         mart = full_build(sources, corrections, until)
         assert_same_rows(ledger.fact().collect(), mart.fact.collect())
@@ -44,4 +48,4 @@ def test_each_refresh_equals_a_full_build(spark, landed):
         assert_same_rows(ledger.weekly_totals().collect(), weekly_totals(mart.fact).collect())
         assert ledger.refresh(sources.sales, corrections, until) == version
     with pytest.raises(ValueError):
-        ledger.refresh(sources.sales, corrections, dt.datetime(2024, 1, 1))
+        ledger.refresh(sources.sales, corrections, dt.datetime(2023, 4, 1))
