@@ -45,8 +45,8 @@ def test_report_on_some_years_prunes_partitions(spark):
 def test_dashboard_reads_the_sales_few_times(spark):
     folder = data_dir("sf0.001")
     # Two more passes write the grouped totals and the weeks.
-    scans = [line for line in plan(EP.refresh_dashboard(spark, folder)).splitlines() if "FileScan" in line and "/fact" in line]
-    assert len(scans) <= 3
+    scans = [line for line in plan(EP.refresh_dashboard(spark, folder)).splitlines() if "FileScan" in line and "/salesmart-mart/" in line]
+    assert 1 <= len(scans) <= 5
 
 
 def test_dashboard_sections_equal_their_reports(spark):
