@@ -10,7 +10,14 @@ confirmed on their full shingle sets.
 Groups are joined without listing all their pairs. Every set is first compared
 with one leader it shares a key with, and linked sets are merged into
 components. Rounds with other leaders follow while each settles a tenth of the pairs
-that share a key but not a component. Those still left are then all compared.
+that share a key but not a component.
+
+The rest are compared by how they depart from the leader of their key. Two sets
+of which one is not linked with the leader can only be linked if they depart
+from it in the same way: they share shingles that it lacks, or lack the same
+ones of its own. So they are joined on a few of these departures, as few as the
+similarity limit allows. Copies that were each changed in their own way never
+meet, however many there are.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import text_arrays as T
@@ -30,7 +37,7 @@ from salesmart.llm.scratch import Scratch
 CHUNKS = 10
 CHUNK_SLOTS = 4
 CHUNK_ERRORS = 1
-#: Open pairs that are compared at once without another round of leaders.
+#: Open pairs that are left to the comparison by departures without another round of leaders.
 OPEN_PAIRS = 100_000
 
 
@@ -109,6 +116,60 @@ def _confirmer(percent: int, slots: int, distance: int) -> Callable:
     return confirm
 
 
+def _departures(percent: int) -> Callable:
+    """The shingles in which each set departs from its leader's: those that it adds and those that it lacks."""
+    def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, owns, sizes, linked, items = [], [], [], [], []
+            for own, lead in zip(batch.column(2), batch.column(3)):
+                own, lead = (x.values.to_numpy().view(np.uint64) for x in (own, lead))
+                items.append(np.setxor1d(own, lead, assume_unique=True))
+                shared = (len(own) + len(lead) - len(items[-1])) // 2
+                origins.append(T.mix(lead).sum(dtype=np.uint64))
+                owns.append(T.mix(own).sum(dtype=np.uint64))
+                sizes.append(len(own))
+                linked.append(100 * shared >= percent * (shared + len(items[-1])))
+            offsets = np.cumsum([0, *map(len, items)])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1),
+                *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (origins, owns)),
+                pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()),
+                _lists(np.concatenate([np.zeros(0, np.uint64), *items]), offsets),
+            ], ["a", "b", "origin", "own", "size", "linked", "items"])
+    return depart
+
+
+def _departing_alike(departures: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components whose departures from one leader overlap enough for a link.
+
+    Linked sets differ in at most ``(100 - percent) / (100 + percent)`` of their
+    summed sizes. What they differ in is what they depart in, less twice what
+    they share of it. That gives the least number of shared departures. With
+    the rarest first, the first shared one has to leave room for the others on
+    both sides; what nearly all sets have in common comes last and is not needed.
+    """
+    items = departures.select("a", "origin", "own", "size", F.size("items").alias("departed"),
+                              F.explode("items").alias("item"))
+    # What no other set departs in joins nothing, but takes the first places.
+    shared = items.groupBy("origin", "item").agg(F.count("*").alias("held")).where("held > 1")
+    last_first = Window.partitionBy("a", "origin", "own").orderBy(F.desc("held"), F.desc("item"))
+    marks = (items.join(shared, ["origin", "item"])
+             .withColumn("place", F.col("departed") - F.dense_rank().over(last_first))
+             .where(f"{percent} * place <= {100 - percent} * size")
+             .join(component, F.col("a") == F.col("node")))
+    # The side that departs less needs only its first few.
+    few = marks.where(f"{2 * percent} * place <= {100 - percent} * size and {100 + percent} * place <= 100 * departed")
+    one, other = (side.select("origin", "item", *(F.col(c).alias(f"{c}_{x}") for c in
+                                                  ("node", "component", "size", "departed", "place")))
+                  for side, x in ((few, "a"), (marks, "b")))
+    needed = f"({100 + percent} * (departed_a + departed_b) - {100 - percent} * (size_a + size_b))"
+    return (one.join(other, ["origin", "item"])
+            .where("component_a <> component_b and struct(departed_a, node_a) < struct(departed_b, node_b)")
+            .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+            .where(f"{2 * (100 + percent)} * least(departed_a - place_a, departed_b - place_b) >= {needed}")
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80, chunks: int = CHUNKS,
                               chunk_slots: int = CHUNK_SLOTS, chunk_errors: int = CHUNK_ERRORS) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more.
@@ -162,14 +223,14 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     members = scratch.save(
         members.join(bounds, "node").where(f"size is null or 100 * (size - own) >= {percent} * size"), "linkable")
     scratch.drop("members")
-    possible = F.coalesce(F.expr(f"100 * least(size_a - own_a, size_b - own_b) >= "
-                                 f"{percent} * greatest(size_a + own_b, size_b + own_a)"), F.lit(True))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def with_sets(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-        return (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-                .mapInArrow(_confirmer(percent, slots, distance), f"a {id_type}, b {id_type}"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return with_sets(pairs).mapInArrow(_confirmer(percent, slots, distance), f"a {id_type}, b {id_type}")
 
     def merge(component: DataFrame, links: DataFrame, name: str) -> DataFrame:
         """Join the components that ``links`` (a, b) connect."""
@@ -203,9 +264,16 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         before = unsure
         rest = placed.join(mixed, "key")
         if last:  # every pair that could still join two components
-            one, other = (rest.select("key", F.col("node").alias(x), F.col("component").alias(f"in_{x}"),
-                                      F.col("size").alias(f"size_{x}"), F.col("own").alias(f"own_{x}")) for x in "ab")
-            pairs = one.join(other, "key").where("in_a < in_b").where(possible).select("a", "b").distinct()
+            # The set with most company is nearest to what the others have in common, so they depart from it least.
+            best = rest.groupBy("key").agg(F.max(F.struct("company", "node")).getField("node").alias("b"))
+            led = rest.select("key", F.col("node").alias("a")).join(best, "key").where("a <> b").select("a", "b").distinct()
+            departures = scratch.save(with_sets(led).mapInArrow(
+                _departures(percent), f"a {id_type}, b {id_type}, origin bigint, own bigint, size bigint, "
+                                      "linked boolean, items array<bigint>"), "departures")
+            to_leaders = departures.where("linked").select("a", "b")
+            if not to_leaders.isEmpty():
+                component = merge(component, to_leaders, "leaders")
+            pairs = _departing_alike(departures, component, percent)
         else:  # one leader for each set
             pairs = (rest.where("component <> its").groupBy(F.col("node").alias("a"))
                      .agg(F.max("leader").getField("node").alias("b")))
