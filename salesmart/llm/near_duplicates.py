@@ -39,6 +39,8 @@ CHUNK_SLOTS = 4
 CHUNK_ERRORS = 1
 #: Open pairs that are left to the comparison by departures without another round of leaders.
 OPEN_PAIRS = 100_000
+#: Pairs of sets that one array operation covers.
+PAIR_ROWS = 128
 
 
 def slot_minima(sets: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
@@ -96,9 +98,16 @@ def _set_builder(words: int) -> Callable:
     return build
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: arrays over thousands of pairs of sets would fill a task's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAIR_ROWS):
+            yield batch.slice(start, PAIR_ROWS)
+
+
 def _confirmer(percent: int, slots: int, distance: int) -> Callable:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             sides = []
             for column in (batch.column(2), batch.column(3)):
                 offsets = column.offsets.to_numpy()
@@ -119,7 +128,7 @@ def _confirmer(percent: int, slots: int, distance: int) -> Callable:
 def _departures(percent: int) -> Callable:
     """The shingles in which each set departs from its leader's: those that it adds and those that it lacks."""
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             origins, owns, sizes, linked, items = [], [], [], [], []
             for own, lead in zip(batch.column(2), batch.column(3)):
                 own, lead = (x.values.to_numpy().view(np.uint64) for x in (own, lead))
