@@ -8,7 +8,9 @@ included, so a one-word paragraph inside the article stays. A page that marks
 its articles gives all of them.
 
 Forms and elements whose class names mark them as boilerplate are left out,
-unless they wrap the page's articles or most of its text.
+unless they wrap the page's articles or most of its text. Inside an article only
+names that can't mean its own text count: its header, a list of related work and
+single marked words stay.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ BOILERPLATE = re.compile(
     r"|consent|notices?|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|menu|nav\w*|breadcrumbs?|footer|header"
     r"|masthead|related|recommend\w*|share|sharing|social|widget|pagination|pager|toolbar|copyright|legal|disclaimer|hidden)"
     r"(?:$|[\s_-])", re.I)
+#: Words in a class, id or role that mark what intrudes on an article's own text.
+INTRUDERS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsored|promo|banner|side-?bar|comments?|replies|respond|disqus|cookies?|consent"
+    r"|newsletter|subscri\w*|signup|popup|breadcrumbs?|share|sharing|social|pagination|pager"
+    r"|related(?=$|\s|[_-](?:posts?|articles?|stories|links|news|pages?|content)))(?:$|[\s_-])", re.I)
 #: Readers' comments, which may be longer than the article.
 COMMENTS = re.compile(r"comments?|replies|respond|disqus", re.I)
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike
@@ -52,6 +59,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.parents = [-1]
         self.kinds = ["html"]
+        self.in_article = [False]
         self.doubtful: dict[int, float] = {}  # regions left out unless they hold more than this share of the text
         self._open: list[tuple[str, bool, int]] = []  # name, skipped, region
         self._text: list[str] = []
@@ -77,13 +85,19 @@ class _Lines(HTMLParser):
             self._open.pop()
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         names = {k for k, _ in attrs}
-        marked = tag in FORMS or tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(marks))
-        skipped = (bool(self._open) and self._open[-1][1] or tag in SKIPPED or "hidden" in names
-                   or marked and tag in INLINE)
         region = self._region()
+        inside = self.in_article[region]
+        if inside:
+            marked = tag not in INLINE and bool(INTRUDERS.search(marks))
+        else:
+            marked = tag not in ("html", "body", "article", "main") and bool(BOILERPLATE.search(marks))
+        marked |= tag in FORMS
+        skipped = (bool(self._open) and self._open[-1][1] or tag in SKIPPED and not (inside and tag == "header")
+                   or "hidden" in names or marked and tag in INLINE)
         if tag in REGIONS or marked and not skipped:
             self.parents.append(region)
             self.kinds.append(tag)
+            self.in_article.append(inside or tag == "article")
             region = len(self.parents) - 1
             if marked:
                 self.doubtful[region] = 0.9 if COMMENTS.search(marks) else 0.5

@@ -222,6 +222,10 @@ def test_ledger_counts_each_batch_once(spark, tmp_path):
     (f"<article><p>{LONG}</p></article><div id=comments><article>Nice</article></div>", LONG),
     (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
     ("<article><p>Text<script>var t='</p>';</script> goes on</p><form><input>Mail</form></article>", "Text goes on"),
+    # Inside an article: its title, marked words and related work stay; adverts, comments and links to other pages go.
+    (f"<header>Site</header><article><header><h1>Title</h1></header><p>{LONG} <span class=share>shared</span> word.</p>"
+     f"<ul class=related-work><li>Work</ul><div class='ad-slot'>Buy</div><ul class=related-posts><li>Other</ul>"
+     f"<section class=comment-list>Nice</section></article>", f"Title {LONG} shared word. Work"),
 ])
 def test_main_text(html, text):
     assert " ".join(main_blocks(html)) == text
