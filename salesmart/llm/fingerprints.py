@@ -7,6 +7,7 @@ Subsets come in sizes, small ones for long documents and large ones for short.
 
 Everything runs as built-in column functions. Terms are known by the slot that
 they hash to, so the lexicon is a table of fixed size, however large the corpus.
+A rare term that shares its slot with a more common one stays with it.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 16
-#: Terms are kept if log(documents / documents with the term) lies in this band.
-IDF_BAND = (2.5, 14.0)
+#: Terms are kept if log(documents / documents with the term) lies in this band: in one of 12 to one of 1,100 documents.
+IDF_BAND = (2.5, 7.0)
 #: Each size of subset holds one of so many parts of the lexicon.
 PARTS = (4, 16, 64, 256)
 #: Subsets of each size, at most.

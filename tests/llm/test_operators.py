@@ -63,6 +63,15 @@ def test_fingerprints_tell_edits_from_others(spark):
     assert near[1, 64] > 0.5 and max(near[i, j] for i in range(60) for j in range(i)) < 0.5
 
 
+def test_very_common_and_very_rare_terms_are_left_out(spark):
+    docs = spark.range(1200).selectExpr(
+        "concat('every', if(id % 60 = 0, ' some', ''), if(id = 7, ' once', '')) as text")
+    words = I.lexicon(docs)
+    slots = docs.select(*(I._slots(F.lit(term))[0].alias(term) for term in ("every", "some", "once"))).first().asDict()
+    assert len(set(slots.values())) == 3
+    assert [term for term, slot in slots.items() if words[slot // 64] >> slot % 64 & 1] == ["some"]
+
+
 def test_next_row_wraps_around(spark):
     rows = [(i, f"t{i}") for i in (3, 9, 10, 500, 501, 7000)]
     got = I.with_next(spark.createDataFrame(rows, "doc_id bigint, text string"), ["text"]).orderBy("doc_id").collect()
