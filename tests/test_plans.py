@@ -3,6 +3,7 @@
 from salesmart.operators import clean as C
 from salesmart.operators import reports as R
 from salesmart.plans import entrypoints as EP
+from salesmart.plans import pages as P
 from salesmart.sources.tables import read_sources
 
 from .conftest import data_dir
@@ -49,6 +50,12 @@ def test_dashboard_reads_the_sales_few_times(spark):
     assert 1 <= len(scans) <= 5
 
 
+def test_a_page_totals_the_sales_before_it_copies_rows_per_section(spark):
+    f = EP.filtered_fact(spark, data_dir("sf0.001"))
+    below_the_copies = plan(P.geography_page(f)).split("Expand [[")[-1]
+    assert "HashAggregate" in below_the_copies and "FileScan" in below_the_copies
+
+
 def test_dashboard_sections_equal_their_reports(spark):
     folder = data_dir("sf0.001")
     rows = EP.refresh_dashboard(spark, folder).collect()
