@@ -6,6 +6,7 @@ import pytest
 
 from salesmart.plans.ledger import SalesLedger
 from salesmart.session import scratch_path
+from salesmart.sources.files import child_dirs
 from salesmart.streaming.alarms import BranchAlarms, start_alarm_stream
 from salesmart.streaming.ingest import start_sales_stream
 
@@ -62,6 +63,13 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, landing):
     assert {key for key in second if first.get(key) != second[key]} == {(t, "2024-02") for t in ("lines", "sales", "totals")}
 
 
+def test_a_merge_writes_its_lines_once(spark, landing):
+    ledger = SalesLedger(spark, f"{landing.base}/ledger")
+    ledger.merge_batch(spark.createDataFrame([line(1, 1), line(2, 1, customer=2)], LINE), 0)
+    run, = [d for d in child_dirs(spark, f"{landing.base}/ledger") if d.startswith("run=")]
+    assert child_dirs(spark, f"{landing.base}/ledger/{run}") == ["lines", "rejected", "sales", "totals"]
+
+
 def test_alarms_are_raised_once_while_a_branch_is_silent(spark, landing):
     branches = spark.createDataFrame([(10, "Norte", "Ana"), (20, "Sur", None), (None, "x", "y")], "branch_id bigint, branch string, manager string")
     alarms = BranchAlarms(spark, f"{landing.base}/alarms", branches)
