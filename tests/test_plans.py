@@ -50,10 +50,11 @@ def test_dashboard_reads_the_sales_few_times(spark):
     assert 1 <= len(scans) <= 5
 
 
-def test_a_page_totals_the_sales_before_it_copies_rows_per_section(spark):
+def test_a_page_sums_each_sale_once(spark):
     f = EP.filtered_fact(spark, data_dir("sf0.001"))
-    below_the_copies = plan(P.geography_page(f)).split("Expand [[")[-1]
-    assert "HashAggregate" in below_the_copies and "FileScan" in below_the_copies
+    # The lowest Expand lists the copies that it makes of each sale.
+    copies = plan(P.geography_page(f)).split("Expand [[")[-1].split("]]")[0]
+    assert "], [" not in copies
 
 
 def test_dashboard_sections_equal_their_reports(spark):
