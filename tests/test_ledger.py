@@ -49,3 +49,19 @@ def test_each_refresh_equals_a_full_build(spark, landed):
         assert ledger.refresh(sources.sales, corrections, until) == version
     with pytest.raises(ValueError):
         ledger.refresh(sources.sales, corrections, dt.datetime(2023, 4, 1))
+
+
+def test_the_fact_follows_the_dimensions_without_a_merge(spark, landed):
+    sources, _ = landed
+    root, (customers, cities, branches) = scratch_path(spark, "ledger"), dimensions(sources)
+    SalesLedger(spark, root, (customers, cities, branches)).merge_batch(sources.sales, 0)
+    renamed = branches.withColumn("branch", F.lit("Norte"))
+    fact = SalesLedger(spark, root, (customers, cities, renamed)).fact().where("branch is not null")
+    assert [r.branch for r in fact.select("branch").distinct().collect()] == ["Norte"]
+
+
+def test_repeats_in_placed_lines_are_found_without_another_shuffle(spark, landed):
+    lines = C.prepare_sales(landed[0].sales).withColumn("place", F.xxhash64(*C.SALE_FIELDS))
+    found = C.clean_sales(None, lines.repartitionByRange("place"), ["place"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(found.collect(), C.clean_sales(landed[0].sales).collect())
