@@ -238,3 +238,13 @@ def test_ledger_counts_each_batch_once(spark, tmp_path):
 ])
 def test_main_text(html, text):
     assert " ".join(main_blocks(html)) == text
+
+
+def test_languages_send_a_kept_text_to_python_once(spark):
+    # Texts made up for the test.
+    rows = [(1, "the cat and the dog", "en"), (2, "el perro y el gato", "es"), (3, None, None), (4, "the dog", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = identify_languages(docs, fit_languages(docs), keep=["text", "lang"])
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [(*r, p) for r, p in zip(rows, ("en", "es", "und", "en"))]
+    sent = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()[1:] if "text#" in line)
+    assert sent.count("text#") == 1
