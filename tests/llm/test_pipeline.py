@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
-from salesmart.session import scratch_path
+from salesmart.session import checkpoint_root, scratch_path
+from salesmart.sources.files import child_dirs
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -57,3 +58,14 @@ def test_all_stages_take_effect(spark):
     rows = {r.doc_id: r for r in P.run(spark, folder).collect()}
     assert set(rows) == {0, 2, 3} and all(r.lossless for r in rows.values())
     assert rows[2].n_chars < len(texts[2]) - len(shared) + 2
+
+
+def test_tables_behind_the_passages_are_gone_before_texts_are_cut(spark):
+    def searches():
+        return {d for d in child_dirs(spark, checkpoint_root(spark)) if d.startswith("salesmart-repeats-")}
+
+    before, shared = searches(), words(41, 60)
+    docs = table(spark, [(k, f"{words(42 + k, 30)} {shared}") for k in range(2)])
+    rest = P.cut_repeated_passages(spark, docs, "")
+    assert searches() == before
+    assert sorted(r.text for r in rest.collect()) == sorted(f"{words(42 + k, 30)} " for k in range(2))
